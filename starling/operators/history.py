@@ -238,3 +238,109 @@ def history_problems(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+def batch_events(clean_by_batch: DataFrame, spec: DimensionSpec, batch_order: str) -> DataFrame:
+    """Chosen row per (batch, name) for a replay: earliest order, ties by tracked attributes, with its key.
+
+    ``clean_by_batch`` holds clean rows tagged with an orderable ``batch_order``
+    column; the choice is a keyed ``min`` (partial per task), so repeats and
+    a member's many lines collapse before the shuffle.
+    """
+    pick = F.min(F.struct(F.col(spec.date), *[F.col(c) for c in spec.tracked])).alias("_pick")
+    chosen = clean_by_batch.groupBy(batch_order, spec.name).agg(pick)
+    return chosen.select(
+        member_key(spec.name).alias(spec.key),
+        spec.name,
+        batch_order,
+        F.col(f"_pick.{spec.date}").alias(spec.date),
+        *[F.col(f"_pick.{c}").alias(c) for c in spec.tracked],
+    )
+
+
+def _attr_fields(spec: DimensionSpec) -> list[str]:
+    return [f"a{i}" for i in range(len(spec.tracked))]
+
+
+def replay_batches(dim: DataFrame, events: DataFrame, spec: DimensionSpec, batch_order: str) -> DataFrame:
+    """Apply batches one after another to stored history, as repeated :func:`scd2_merge` calls would.
+
+    Merges of different members never interact, so the replay runs per
+    member: its batch events, sorted by ``batch_order``, are folded with
+    Spark's ``aggregate`` over a state of open and closed versions, entirely
+    in the JVM. Per batch and member the rule is that of ``scd2_merge``: the
+    current version is the open one with the greatest ``Valid_From``; equal
+    tracked values change nothing; a change dated on or after it closes it
+    and opens a new version; an earlier-dated change is late and ignored.
+    """
+    a = _attr_fields(spec)
+    ev_struct = F.struct(
+        F.col(batch_order).alias("o"),
+        F.col(spec.date).alias("d"),
+        *[F.col(c).alias(x) for c, x in zip(spec.tracked, a)],
+        F.col(spec.name).alias("n"),
+    )
+    ev = events.groupBy(spec.key).agg(F.array_sort(F.collect_list(ev_struct)).alias("_ev"))
+    open_struct = F.struct(
+        F.col("Valid_From").alias("f"),
+        *[F.col(c).alias(x) for c, x in zip(spec.tracked, a)],
+        F.col(spec.name).alias("n"),
+        F.lit(0).alias("s"),
+    )
+    open0 = current_versions(dim).groupBy(spec.key).agg(F.collect_list(open_struct).alias("_open0"))
+    joined = ev.join(open0, spec.key, "left")
+
+    attr_types = ", ".join(f"{x}: string" for x in a)
+    open_type = f"array<struct<f: date, {attr_types}, n: string, s: int>>"
+    closed_type = f"array<struct<f: date, {attr_types}, n: string, s: int, u: date>>"
+    cur = "array_max(st.open)"
+    same = " AND ".join(f"({cur}.{x} <=> e.{x})" for x in a)
+    new_open = "named_struct('f', e.d, " + ", ".join(f"'{x}', e.{x}" for x in a) + ", 'n', e.n, 's', 1)"
+    closed_cur = (
+        f"named_struct('f', {cur}.f, "
+        + ", ".join(f"'{x}', {cur}.{x}" for x in a)
+        + f", 'n', {cur}.n, 's', {cur}.s, 'u', e.d)"
+    )
+    fold = f"""
+    aggregate(
+      _ev,
+      named_struct('open', coalesce(_open0, cast(array() as {open_type})), 'closed', cast(array() as {closed_type})),
+      (st, e) -> CASE
+        WHEN size(st.open) = 0 THEN named_struct('open', array({new_open}), 'closed', st.closed)
+        WHEN {same} THEN st
+        WHEN e.d >= {cur}.f THEN named_struct(
+          'open', array_append(array_remove(st.open, {cur}), {new_open}),
+          'closed', array_append(st.closed, {closed_cur}))
+        ELSE st
+      END)
+    """
+    folded = joined.select(spec.key, F.expr(fold).alias("_st"))
+
+    # Stored rows closed during the replay (all identical copies of a closed open row).
+    closes = folded.select(spec.key, F.explode(F.filter("_st.closed", lambda c: c["s"] == 0)).alias("_c")).select(
+        spec.key,
+        F.col("_c.f").alias("_c_from"),
+        *[F.col(f"_c.{x}").alias(f"_c_{c}") for c, x in zip(spec.tracked, a)],
+        F.col("_c.n").alias(f"_c_{spec.name}"),
+        F.col("_c.u").alias("_close_at"),
+    )
+    cond = [dim[spec.key] == closes[spec.key], F.col("Valid_Until").isNull(), F.col("Valid_From") == F.col("_c_from")]
+    cond += [dim[c].eqNullSafe(closes[f"_c_{c}"]) for c in (*spec.tracked, spec.name)]
+    stored = dim.select(*spec.columns).join(closes, cond, "left").select(
+        *[dim[c] for c in spec.columns if c != "Valid_Until"],
+        F.coalesce(F.col("_close_at"), dim["Valid_Until"]).alias("Valid_Until"),
+    )
+
+    def inserted(arr: str, until) -> DataFrame:
+        rows = folded.select(spec.key, F.explode(F.filter(arr, lambda c: c["s"] == 1)).alias("_v"))
+        return rows.select(
+            spec.key,
+            F.col("_v.n").alias(spec.name),
+            *[F.col(f"_v.{x}").alias(c) for c, x in zip(spec.tracked, a)],
+            F.col("_v.f").alias("Valid_From"),
+            until.alias("Valid_Until"),
+        )
+
+    opened = inserted("_st.open", F.lit(None).cast("date"))
+    closed = inserted("_st.closed", F.col("_v.u"))
+    return stored.select(*spec.columns).unionByName(opened).unionByName(closed)

@@ -205,3 +205,28 @@ def types_in_force(facts: DataFrame, customers: DataFrame) -> DataFrame:
         latest_only=True,
     ).select("Customer_Key", "Date_Key", F.col("_r_Customer_Type").alias("Customer_Type"))
     return facts.join(resolved, ["Customer_Key", "Date_Key"], "left")
+
+
+def replay_deliveries(lines: DataFrame, landing: DataFrame, stored: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Stored history after applying each delivery, in arrival order, as its own batch.
+
+    Each delivery's lines are cleansed on their own (validated and filled;
+    exact repeats cannot change a delivery's earliest row per name), the
+    chosen row per (delivery, name) is found with one keyed aggregate, and the
+    per-member fold of :func:`history.replay_batches` applies them in order.
+    """
+    order = landing.select("delivery_id", F.struct("delivered_at", "delivery_id").alias("_order"))
+    typed = cleanse.apply_types(lines, keep=("delivery_id",))
+    clean = cleanse.fill_unknown(cleanse.quality_filter(typed)).join(order, "delivery_id")
+    events = history.batch_events(clean, spec, "_order")
+    return history.replay_batches(stored, events, spec, "_order")
+
+
+def scd2_replay_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored customer history after every delivery is merged in arrival order, each as its own batch."""
+    return replay_deliveries(
+        inputs.order_lines(spark, base_dir),
+        inputs.landing_files(spark, base_dir),
+        _stored(spark, base_dir, CUSTOMER),
+        CUSTOMER,
+    )
