@@ -20,6 +20,7 @@ from starling.functions import (
 from starling.operators import cleanse, history
 from starling.operators.star import date_dimension
 from starling.plans import inputs
+from starling.plans import sql_text as _sql
 from starling.schema import (
     CUSTOMER,
     DESCRIPTIVE_COLUMNS,
@@ -128,3 +129,54 @@ def clean_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 def one_row_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per customer name, the earliest clean order, ties broken by the tracked attributes."""
     return history.one_row_per_key(clean_sales(spark, base_dir), CUSTOMER)
+
+
+# Reference SQL (DuckDB) stating what each cleansing job returns.
+
+APPLY_TYPES_SQL = f"SELECT {_sql.typed_select(True)} FROM order_lines"
+PARSE_MONEY_SQL = "SELECT delivery_id, line_no, " + ", ".join(
+    f"{_sql.money(s)} AS {_sql.q(c)}" for s, c in SOURCE_TO_CLEAN.items() if c in MONEY_COLUMNS
+) + " FROM order_lines"
+PARSE_PERCENT_SQL = f"SELECT delivery_id, line_no, {_sql.percent('discount_percent')} AS \"Discount_Percent\" FROM order_lines"
+PARSE_INT_SQL = f"SELECT delivery_id, line_no, {_sql.integer('order_quantity')} AS \"Order_Quantity\" FROM order_lines"
+PARSE_DATE_SQL = (
+    f"SELECT delivery_id, line_no, {_sql.day_first('order_date')} AS \"Order_Date\", "
+    f"{_sql.day_first('ship_date')} AS \"Ship_Date\" FROM order_lines"
+)
+FILL_UNKNOWN_SQL = "SELECT delivery_id, line_no, " + ", ".join(
+    f"{_sql.fill(CLEAN_TO_SOURCE[c])} AS {_sql.q(c)}" for c in DESCRIPTIVE_COLUMNS
+) + " FROM order_lines"
+ADD_PARTITION_DATE_SQL = (
+    f"SELECT delivery_id, line_no, {_sql.day_first('order_date')} AS \"Partition_Date\", "
+    f"CAST(date_trunc('month', {_sql.day_first('order_date')}) AS DATE) AS \"Partition_Month\" FROM order_lines"
+)
+HASH_KEY_SQL = (
+    f"SELECT delivery_id, line_no, {_sql.fill('customer_name')} AS \"Customer_Name\", "
+    f"md5({_sql.fill('customer_name')}) AS \"Customer_Key\", {_sql.fill('product_name')} AS \"Product_Name\", "
+    f"md5({_sql.fill('product_name')}) AS \"Product_Key\" FROM order_lines"
+)
+
+
+def _calendar_sql(source: str) -> str:
+    return (
+        "SELECT d AS \"Date_Key\", CAST(year(d) AS INTEGER) AS \"Year\", CAST(month(d) AS INTEGER) AS \"Month\", "
+        "CAST(day(d) AS INTEGER) AS \"Day\", CAST(quarter(d) AS INTEGER) AS \"Quarter\", "
+        "strftime(d, '%a') AS \"Day_Of_Week\", strftime(d, '%B') AS \"Month_Name\" "
+        f"FROM (SELECT DISTINCT d FROM ({source}) WHERE d IS NOT NULL)"
+    )
+
+
+CALENDAR_COLUMNS_SQL = _calendar_sql(
+    f"SELECT {_sql.day_first('order_date')} AS d FROM order_lines UNION ALL "
+    f"SELECT {_sql.day_first('ship_date')} AS d FROM order_lines"
+)
+NORMALIZE_NAMES_SQL = (
+    "SELECT source_name, replace(replace(replace(source_name, ' ', '_'), '%', 'Percent'), '$', 'Amount') AS clean_name "
+    "FROM (SELECT DISTINCT unnest(header) AS source_name FROM landing_files)"
+)
+QUALITY_FILTER_SQL = f"SELECT * FROM (SELECT {_sql.typed_select(True)} FROM order_lines) WHERE {_sql.passes()}"
+DEDUP_ROWS_SQL = f"SELECT DISTINCT {_sql.typed_select(False)} FROM order_lines"
+CLEAN_SALES_SQL = f"WITH {_sql.clean_cte()} SELECT * FROM clean"
+ONE_ROW_PER_KEY_SQL = (
+    f"WITH {_sql.clean_cte()}, {_sql.chosen_cte('Customer_Name', CUSTOMER.tracked)} SELECT * FROM chosen"
+)
