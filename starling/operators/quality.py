@@ -310,6 +310,11 @@ def redelivered_files(lines: DataFrame, landing: DataFrame) -> DataFrame:
     )
 
 
+def utc_date(ts):
+    """Calendar date of an instant in UTC, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def late_rows_by_partition(lines: DataFrame, landing: DataFrame) -> DataFrame:
     """Per (delivery, order month): late lines, and all lines of that month a partition rewrite must include.
 
@@ -318,7 +323,7 @@ def late_rows_by_partition(lines: DataFrame, landing: DataFrame) -> DataFrame:
     month = F.trunc(parse_day_first_date(F.col("order_date")), "month")
     with_month = lines.select("delivery_id", month.alias("Partition_Month"))
     delivered = landing.select(
-        "delivery_id", F.add_months(F.trunc(F.to_date(F.col("delivered_at")), "month"), -1).alias("_limit")
+        "delivery_id", F.add_months(F.trunc(utc_date(F.col("delivered_at")), "month"), -1).alias("_limit")
     )
     late = (
         with_month.join(delivered, "delivery_id")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starling.operators import cleanse, history, star
 from starling.operators.joins import CLOSED, HALF_OPEN, point_in_time_join as pit_join
 from starling.plans import inputs
+from starling.plans import sql_text as _sql
 from starling.plans.cleansing import clean_sales
 from starling.plans.star import StarLocations
 from starling.schema import CLEAN_SCHEMA, CUSTOMER, FACT_SCHEMA, PRODUCT, DimensionSpec
@@ -230,3 +231,109 @@ def scd2_replay_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
         _stored(spark, base_dir, CUSTOMER),
         CUSTOMER,
     )
+
+
+# Reference SQL (DuckDB) stating what the history jobs return.
+_AS_OF_LITERAL = "DATE '2016-06-30'"
+_C_DATE = 'c."Order_Date"'
+_CR_DATE = 'cr."Order_Date"'
+_FC_DATE = 'fc."Order_Date"'
+_Q = _sql.q
+_CLEAN = _sql.clean_cte()
+
+CURRENT_VERSIONS_SQL = "SELECT * FROM customer_versions WHERE \"Valid_Until\" IS NULL"
+CUSTOMER_AS_OF_SQL = f"SELECT * FROM customer_versions v WHERE {_sql.in_force('v', _AS_OF_LITERAL)}"
+
+
+def _pit_sql(closed: bool) -> str:
+    return (
+        f"WITH {_CLEAN} SELECT c.\"Order_No\", c.\"Order_Date\", c.\"Customer_Name\", v.\"Customer_Key\", v.\"Valid_From\" "
+        f"FROM clean c LEFT JOIN customer_versions v ON c.\"Customer_Name\" = v.\"Customer_Name\" "
+        f"AND {_sql.in_force('v', _C_DATE, closed)}"
+    )
+
+
+POINT_IN_TIME_JOIN_SQL = _pit_sql(False)
+POINT_IN_TIME_JOIN_CLOSED_SQL = _pit_sql(True)
+
+DETECT_CHANGES_SQL = (
+    f"WITH {_CLEAN}, {_sql.incoming_cte(CUSTOMER)} SELECT i.\"Customer_Key\", i.\"Customer_Name\", i.\"Address\", "
+    "i.\"City\", i.\"State\", i.\"Customer_Type\", i.\"Order_Date\", max(v.\"Valid_From\") AS current_valid_from "
+    "FROM incoming i JOIN customer_versions v ON i.\"Customer_Key\" = v.\"Customer_Key\" AND v.\"Valid_Until\" IS NULL "
+    "WHERE NOT (" + " AND ".join(f"i.{_Q(c)} IS NOT DISTINCT FROM v.{_Q(c)}" for c in CUSTOMER.tracked) + ") "
+    "GROUP BY 1, 2, 3, 4, 5, 6, 7"
+)
+
+
+def _classified(spec: DimensionSpec, stored: str) -> str:
+    return f"WITH {_CLEAN}, {_sql.incoming_cte(spec)}, {_sql.classified_cte(spec, stored)}"
+
+
+SCD2_SUMMARY_SQL = (
+    f"{_classified(CUSTOMER, 'customer_versions')}, actions AS (SELECT * FROM (VALUES ('new'), ('unchanged'), "
+    "('changed'), ('late')) t(action)), n AS (SELECT action, count(*) AS k FROM classified GROUP BY 1) "
+    "SELECT a.action, CAST(coalesce(n.k, 0) AS BIGINT) AS keys, "
+    "CAST(CASE WHEN a.action IN ('new', 'changed') THEN coalesce(n.k, 0) ELSE 0 END AS BIGINT) AS rows_inserted, "
+    "CAST(CASE WHEN a.action = 'changed' THEN coalesce(n.k, 0) ELSE 0 END AS BIGINT) AS rows_closed "
+    "FROM actions a LEFT JOIN n ON a.action = n.action"
+)
+SCD2_LATE_CHANGES_SQL = (
+    f"{_classified(CUSTOMER, 'customer_versions')} SELECT \"Customer_Key\", \"Customer_Name\", \"Order_Date\", "
+    "\"c_Valid_From\" AS current_valid_from, list_filter(["
+    + ", ".join(
+        f"CASE WHEN NOT ({_Q(c)} IS NOT DISTINCT FROM {_Q('c_' + c)}) THEN '{c}' END" for c in CUSTOMER.tracked
+    )
+    + "], lambda x: x IS NOT NULL) AS changed_columns FROM classified WHERE action = 'late'"
+)
+SCD2_MERGE_SQL = f"WITH {_CLEAN}, {_sql.merged_cte(CUSTOMER, 'customer_versions')} SELECT * FROM merged"
+SCD2_PRODUCT_MERGE_SQL = f"WITH {_CLEAN}, {_sql.merged_cte(PRODUCT, 'product_versions')} SELECT * FROM merged"
+
+SCD2_HISTORY_CHECK_SQL = (
+    "WITH v AS (SELECT * FROM customer_versions), "
+    "nonempty AS (SELECT *, row_number() OVER () AS rid FROM v WHERE \"Valid_Until\" IS NULL OR \"Valid_Until\" > \"Valid_From\"), "
+    "p AS (SELECT \"Customer_Key\", \"Customer_Name\", \"Valid_From\", \"Valid_Until\", 'multiple_open' AS problem FROM v "
+    "WHERE \"Valid_Until\" IS NULL AND \"Customer_Key\" IN (SELECT \"Customer_Key\" FROM v WHERE \"Valid_Until\" IS NULL "
+    "GROUP BY 1 HAVING count(*) > 1) "
+    "UNION ALL SELECT \"Customer_Key\", \"Customer_Name\", \"Valid_From\", \"Valid_Until\", 'inverted' FROM v WHERE \"Valid_Until\" < \"Valid_From\" "
+    "UNION ALL SELECT \"Customer_Key\", \"Customer_Name\", \"Valid_From\", \"Valid_Until\", 'empty' FROM v WHERE \"Valid_Until\" = \"Valid_From\" "
+    "UNION ALL SELECT a.\"Customer_Key\", a.\"Customer_Name\", a.\"Valid_From\", a.\"Valid_Until\", 'overlap' FROM nonempty a "
+    "WHERE EXISTS (SELECT 1 FROM nonempty b WHERE b.\"Customer_Key\" = a.\"Customer_Key\" AND b.rid <> a.rid "
+    "AND b.\"Valid_From\" < coalesce(a.\"Valid_Until\", DATE '9999-12-31') AND a.\"Valid_From\" < coalesce(b.\"Valid_Until\", DATE '9999-12-31')) "
+    "UNION ALL SELECT \"Customer_Key\", \"Customer_Name\", \"Valid_From\", \"Valid_Until\", 'key_mismatch' FROM v WHERE \"Customer_Key\" <> md5(\"Customer_Name\") "
+    "UNION ALL SELECT \"Customer_Key\", \"Customer_Name\", \"Valid_From\", \"Valid_Until\", 'repeated' FROM v "
+    "WHERE (" + ", ".join(_Q(c) for c in CUSTOMER.columns) + ") IN (SELECT (" + ", ".join(_Q(c) for c in CUSTOMER.columns)
+    + ") FROM v GROUP BY ALL HAVING count(*) > 1)) SELECT * FROM p"
+)
+
+
+def _merged_both() -> str:
+    cust = _sql.merged_cte(CUSTOMER, "customer_versions", "merged_c", "c_")
+    prod = _sql.merged_cte(PRODUCT, "product_versions", "merged_p", "p_")
+    return f"{_CLEAN}, {cust}, {prod}"
+
+
+SILVER_INCREMENTAL_LOAD_SQL = (
+    f"WITH {_merged_both()}, cr AS (SELECT *, row_number() OVER () AS rid FROM clean), "
+    "fc AS (SELECT cr.*, dc.\"Customer_Key\" FROM cr LEFT JOIN merged_c dc ON cr.\"Customer_Name\" = dc.\"Customer_Name\" "
+    f"AND {_sql.in_force('dc', _CR_DATE)} QUALIFY row_number() OVER (PARTITION BY rid ORDER BY dc.\"Valid_From\" DESC NULLS LAST, "
+    "dc.\"Customer_Key\" DESC NULLS LAST) = 1), "
+    "fp AS (SELECT fc.*, dp.\"Product_Key\" FROM fc LEFT JOIN merged_p dp ON fc.\"Product_Name\" = dp.\"Product_Name\" "
+    f"AND {_sql.in_force('dp', _FC_DATE)} QUALIFY row_number() OVER (PARTITION BY rid ORDER BY dp.\"Valid_From\" DESC NULLS LAST, "
+    "dp.\"Product_Key\" DESC NULLS LAST) = 1) "
+    + "SELECT " + _sql.FACT_SELECT.replace("dc.", "c.").replace("dp.", "c.") + " FROM fp c"
+)
+FACT_LOOKUP_MISSES_SQL = (
+    f"WITH {_merged_both()}, f AS (SELECT c.\"Order_No\", c.\"Order_Date\", c.\"Customer_Name\", c.\"Product_Name\", "
+    "NOT EXISTS (SELECT 1 FROM merged_c v WHERE v.\"Customer_Name\" = c.\"Customer_Name\" AND "
+    + _sql.in_force("v", 'c."Order_Date"')
+    + ") AS missing_customer, NOT EXISTS (SELECT 1 FROM merged_p v WHERE v.\"Product_Name\" = c.\"Product_Name\" AND "
+    + _sql.in_force("v", 'c."Order_Date"')
+    + ") AS missing_product FROM clean c) SELECT * FROM f WHERE missing_customer OR missing_product"
+)
+SALES_PER_CUSTOMER_VERSION_SQL = (
+    f"WITH {_CLEAN}, {_sql.merged_cte(CUSTOMER, 'customer_versions')}, "
+    "v AS (SELECT DISTINCT \"Customer_Key\", \"Customer_Name\", \"Valid_From\", \"Valid_Until\" FROM merged) "
+    "SELECT v.\"Customer_Key\", v.\"Valid_From\", v.\"Valid_Until\", count(c.\"Total\") AS sales, "
+    "CASE WHEN count(c.\"Total\") > 0 THEN sum(c.\"Total\") END AS total_amount FROM v LEFT JOIN clean c "
+    f"ON c.\"Customer_Name\" = v.\"Customer_Name\" AND {_sql.in_force('v', _C_DATE)} GROUP BY 1, 2, 3"
+)

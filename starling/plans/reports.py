@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starling.operators import reports
+from starling.plans import sql_text as _sql
 from starling.plans.cleansing import clean_sales
 
 
@@ -61,3 +62,63 @@ def approx_distinct_customers_by_month(spark: SparkSession, base_dir: str) -> Da
 def approx_total_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of line totals per category."""
     return reports.approx_total_percentiles(clean_sales(spark, base_dir))
+
+
+# Reference SQL (DuckDB) stating what each report returns.
+_CLEAN = f"WITH {_sql.clean_cte()}"
+
+MONTHLY_SALES_SUMMARY_SQL = (
+    f"{_CLEAN} SELECT CAST(date_trunc('month', \"Order_Date\") AS DATE) AS month, "
+    "count(DISTINCT \"Order_No\") AS orders, count(*) AS lines, CAST(sum(\"Order_Quantity\") AS BIGINT) AS units, "
+    "sum(\"Discount_Amount\") AS discount_amount, sum(\"Total\") AS revenue FROM clean GROUP BY 1"
+)
+TOP_PRODUCTS_BY_REVENUE_SQL = (
+    f"{_CLEAN}, p AS (SELECT \"Product_Category\", \"Product_Name\", sum(\"Total\") AS revenue, count(*) AS lines "
+    "FROM clean GROUP BY 1, 2), r AS (SELECT *, CAST(row_number() OVER (PARTITION BY \"Product_Category\" "
+    "ORDER BY revenue DESC NULLS LAST, \"Product_Name\") AS INTEGER) AS rank FROM p) "
+    "SELECT \"Product_Category\", rank, \"Product_Name\", revenue, lines FROM r WHERE rank <= 10"
+)
+ACCOUNT_MANAGER_PERFORMANCE_SQL = (
+    f"{_CLEAN} SELECT \"Account_Manager\", count(*) AS lines, count(DISTINCT \"Customer_Name\") AS customers, "
+    "sum(\"Total\") AS revenue, sum(\"Total\") / (SELECT sum(\"Total\") FROM clean) AS revenue_share, "
+    "avg(\"Discount_Percent\") AS avg_discount FROM clean GROUP BY 1"
+)
+SHIP_LAG_STATS_SQL = (
+    f"{_CLEAN}, l AS (SELECT \"Ship_Mode\", \"Ship_Date\", \"Ship_Date\" - \"Order_Date\" AS lag FROM clean) "
+    "SELECT \"Ship_Mode\", count(*) AS lines, count(*) FILTER (WHERE \"Ship_Date\" IS NULL) AS no_ship_date, "
+    "avg(lag) AS avg_lag, CAST(min(lag) AS INTEGER) AS min_lag, CAST(max(lag) AS INTEGER) AS max_lag, "
+    "count(*) FILTER (WHERE lag < 0) AS shipped_before_order FROM l GROUP BY 1"
+)
+DISCOUNT_BAND_SUMMARY_SQL = (
+    f"{_CLEAN}, b AS (SELECT CASE WHEN \"Discount_Percent\" IS NULL OR isnan(\"Discount_Percent\") THEN 'unknown' "
+    "WHEN \"Discount_Percent\" = 0 THEN 'none' WHEN \"Discount_Percent\" > 0 AND \"Discount_Percent\" <= 0.05 THEN 'low' "
+    "WHEN \"Discount_Percent\" > 0.05 AND \"Discount_Percent\" <= 0.10 THEN 'mid' ELSE 'high' END AS band, * FROM clean) "
+    "SELECT band, count(*) AS lines, sum(\"Total\") AS revenue, avg(\"Order_Total\") AS avg_order_total FROM b GROUP BY 1"
+)
+STATE_QUARTER_ROLLUP_SQL = (
+    f"{_CLEAN}, s AS (SELECT \"State\", CAST(year(\"Order_Date\") AS INTEGER) AS y, "
+    "CAST(quarter(\"Order_Date\") AS INTEGER) AS qr, \"Total\" FROM clean) "
+    "SELECT 3 AS level, \"State\", y AS \"Year\", qr AS \"Quarter\", count(*) AS lines, sum(\"Total\") AS revenue "
+    "FROM s GROUP BY 2, 3, 4 UNION ALL "
+    "SELECT 2, \"State\", y, CAST(NULL AS INTEGER), count(*), sum(\"Total\") FROM s GROUP BY 2, 3 UNION ALL "
+    "SELECT 1, \"State\", CAST(NULL AS INTEGER), CAST(NULL AS INTEGER), count(*), sum(\"Total\") FROM s GROUP BY 2 "
+    "UNION ALL SELECT 0, CAST(NULL AS VARCHAR), CAST(NULL AS INTEGER), CAST(NULL AS INTEGER), count(*), sum(\"Total\") FROM s"
+)
+RUNNING_MONTHLY_REVENUE_SQL = (
+    f"{_CLEAN}, m AS (SELECT \"Customer_Type\", CAST(date_trunc('month', \"Order_Date\") AS DATE) AS month, "
+    "sum(\"Total\") AS revenue FROM clean GROUP BY 1, 2) SELECT \"Customer_Type\", month, revenue, "
+    "sum(revenue) OVER (PARTITION BY \"Customer_Type\" ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) "
+    "AS running_revenue FROM m"
+)
+ORDER_TOTALS_SQL = (
+    f"{_CLEAN} SELECT CASE WHEN strpos(\"Order_No\", '-') > 0 THEN regexp_extract(\"Order_No\", '^(.*)-[^-]*$', 1) "
+    "ELSE \"Order_No\" END AS order_number, count(*) AS lines, count(DISTINCT \"Product_Name\") AS products, "
+    "min(\"Order_Date\") AS first_order_date, max(\"Order_Date\") AS last_order_date, sum(\"Total\") AS revenue "
+    "FROM clean GROUP BY 1"
+)
+PRODUCT_CATEGORY_MIX_SQL = (
+    f"{_CLEAN}, m AS (SELECT \"Customer_Type\", \"Product_Category\", sum(\"Total\") AS revenue FROM clean GROUP BY 1, 2), "
+    "t AS (SELECT *, sum(revenue) OVER (PARTITION BY \"Customer_Type\") AS tt FROM m) "
+    "SELECT \"Customer_Type\", \"Product_Category\", revenue, CASE WHEN tt = 0 OR tt IS NULL THEN NULL "
+    "ELSE revenue / tt END AS share FROM t"
+)

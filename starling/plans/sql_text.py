@@ -108,3 +108,73 @@ def chosen_cte(name: str, tracked: tuple[str, ...], cte: str = "chosen") -> str:
         f"{cte} AS (SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY {q(name)} ORDER BY {order}) AS rn "
         f"FROM clean) WHERE rn = 1)"
     )
+
+
+def incoming_cte(spec, cte: str = "incoming") -> str:
+    """Chosen row per name with its member key (``Order_Date`` kept)."""
+    return (
+        f"{chosen_cte(spec.name, spec.tracked, cte + '_rows')}, "
+        f"{cte} AS (SELECT md5({q(spec.name)}) AS {q(spec.key)}, * FROM {cte}_rows)"
+    )
+
+
+def current_cte(spec, stored: str, cte: str = "cur") -> str:
+    """Current version per key: open row with the greatest Valid_From, ties by greatest attributes and name."""
+    order = ", ".join(f"{q(c)} DESC" for c in ("Valid_From", *spec.tracked, spec.name))
+    return (
+        f"{cte} AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {q(spec.key)} ORDER BY {order}) AS rn "
+        f"FROM {stored} WHERE \"Valid_Until\" IS NULL) WHERE rn = 1)"
+    )
+
+
+def classified_cte(spec, stored: str, prefix: str = "") -> str:
+    """``<prefix>classified``: incoming rows with the current version's columns (``c_*``) and the merge action."""
+    same = " AND ".join(f"(i.{q(c)} IS NOT DISTINCT FROM c.{q(c)})" for c in spec.tracked)
+    cur_cols = ", ".join(f"c.{q(c)} AS {q('c_' + c)}" for c in ("Valid_From", *spec.tracked, spec.name))
+    return (
+        f"{current_cte(spec, stored, prefix + 'cur')}, {prefix}classified AS (SELECT i.*, {cur_cols}, "
+        f"CASE WHEN c.{q(spec.key)} IS NULL THEN 'new' "
+        f"WHEN {same} THEN 'unchanged' WHEN i.\"Order_Date\" >= c.\"Valid_From\" THEN 'changed' ELSE 'late' END AS action "
+        f"FROM {prefix}incoming i LEFT JOIN {prefix}cur c ON i.{q(spec.key)} = c.{q(spec.key)})"
+    )
+
+
+def merged_cte(spec, stored: str, cte: str = "merged", prefix: str = "") -> str:
+    """Full dimension after merging the batch's chosen rows into ``stored`` (needs ``clean``)."""
+    cols = ", ".join(q(c) for c in spec.columns)
+    match = " AND ".join(
+        [f"s.{q(spec.key)} = x.{q(spec.key)}", 's."Valid_Until" IS NULL', 's."Valid_From" = x."c_Valid_From"']
+        + [f"s.{q(c)} IS NOT DISTINCT FROM x.{q('c_' + c)}" for c in (*spec.tracked, spec.name)]
+    )
+    kept_cols = ", ".join(f"s.{q(c)}" for c in spec.columns if c != "Valid_Until")
+    ins_cols = ", ".join(q(c) for c in (spec.key, spec.name, *spec.tracked))
+    return (
+        f"{incoming_cte(spec, prefix + 'incoming')}, {classified_cte(spec, stored, prefix)}, "
+        f"{prefix}stored_rows AS (SELECT {cols} FROM {stored}), "
+        f"{cte} AS (SELECT {kept_cols}, coalesce(x.\"Order_Date\", s.\"Valid_Until\") AS \"Valid_Until\" "
+        f"FROM {prefix}stored_rows s LEFT JOIN (SELECT * FROM {prefix}classified WHERE action = 'changed') x ON {match} "
+        f"UNION ALL SELECT {ins_cols}, \"Order_Date\" AS \"Valid_From\", CAST(NULL AS DATE) AS \"Valid_Until\" "
+        f"FROM {prefix}classified WHERE action IN ('new', 'changed'))"
+    )
+
+
+def dimension_select(spec) -> str:
+    cols = ", ".join(q(c) for c in (spec.name, *spec.tracked))
+    return (
+        f"SELECT md5({q(spec.name)}) AS {q(spec.key)}, {cols}, \"Order_Date\" AS \"Valid_From\", "
+        "CAST(NULL AS DATE) AS \"Valid_Until\" FROM "
+    )
+
+
+def in_force(alias: str, at: str, closed: bool = False) -> str:
+    if closed:
+        return f"{alias}.\"Valid_From\" <= {at} AND {at} <= coalesce({alias}.\"Valid_Until\", DATE '2099-12-31')"
+    return f"{alias}.\"Valid_From\" <= {at} AND ({alias}.\"Valid_Until\" IS NULL OR {at} < {alias}.\"Valid_Until\")"
+
+
+FACT_SELECT = (
+    "c.\"Order_No\", dc.\"Customer_Key\", dp.\"Product_Key\", c.\"Account_Manager\", c.\"Order_Date\" AS \"Date_Key\", "
+    "c.\"Ship_Date\", c.\"Order_Priority\", c.\"Ship_Mode\", c.\"Cost_Price\", c.\"Retail_Price\", c.\"Profit_Margin\", "
+    "c.\"Order_Quantity\", c.\"Sub_Total\", c.\"Discount_Percent\", c.\"Discount_Amount\", c.\"Order_Total\", "
+    "c.\"Shipping_Cost\", c.\"Total\", c.\"Order_Date\" AS \"Partition_Date\""
+)

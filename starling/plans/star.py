@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starling.operators import cleanse, star
 from starling.plans import inputs
+from starling.plans import sql_text as _sql
 from starling.plans.cleansing import clean_sales
 from starling.schema import (
     CLEAN_SCHEMA,
@@ -28,7 +29,13 @@ from starling.sources.workspace import new_work_dir
 
 log = logging.getLogger(__name__)
 
-EARLY_BATCH_END = "2015-01-01 00:00:00"
+# Deliveries that arrived before this instant (2015-01-01 00:00 UTC, in Unix seconds) form the early batch.
+EARLY_BATCH_END_SECONDS = 1_420_070_400
+
+
+def arrived_early(delivered_at: str = "delivered_at"):
+    """Whether a delivery arrived before 2015-01-01 00:00 UTC, whatever the session time zone."""
+    return F.col(delivered_at) < F.timestamp_seconds(F.lit(EARLY_BATCH_END_SECONDS))
 
 
 @dataclass(frozen=True)
@@ -153,7 +160,7 @@ def early_and_late_lines(spark: SparkSession, base_dir: str) -> tuple[DataFrame,
     lines = inputs.order_lines(spark, base_dir)
     landing = inputs.landing_files(spark, base_dir).select("delivery_id", "delivered_at")
     tagged = lines.join(landing, "delivery_id", "left")
-    early = F.col("delivered_at") < F.lit(EARLY_BATCH_END).cast("timestamp")
+    early = arrived_early()
     return tagged.filter(early).drop("delivered_at"), tagged.filter(~early | F.col("delivered_at").isNull()).drop(
         "delivered_at"
     )
@@ -230,3 +237,40 @@ def enforce_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     location = new_work_dir(spark, "fact_sales")
     write_generation(facts, location, ("Partition_Date",))
     return table_scan(spark, location, FACT_SCHEMA)
+
+
+# Reference SQL (DuckDB) stating what the star builders return.
+_C_DATE = 'c."Order_Date"'
+
+
+def _dims_cte() -> str:
+    return (
+        f"{_sql.clean_cte()}, {_sql.chosen_cte(CUSTOMER.name, CUSTOMER.tracked, 'cc')}, "
+        f"{_sql.chosen_cte(PRODUCT.name, PRODUCT.tracked, 'pc')}, "
+        f"dim_c AS ({_sql.dimension_select(CUSTOMER)} cc), dim_p AS ({_sql.dimension_select(PRODUCT)} pc)"
+    )
+
+
+DIM_CUSTOMERS_BUILD_SQL = f"WITH {_dims_cte()} SELECT * FROM dim_c"
+DIM_PRODUCTS_BUILD_SQL = f"WITH {_dims_cte()} SELECT * FROM dim_p"
+DIM_DATE_BUILD_SQL = (
+    f"WITH {_sql.clean_cte()} SELECT d AS \"Date_Key\", CAST(year(d) AS INTEGER) AS \"Year\", "
+    "CAST(month(d) AS INTEGER) AS \"Month\", CAST(day(d) AS INTEGER) AS \"Day\", CAST(quarter(d) AS INTEGER) AS \"Quarter\", "
+    "strftime(d, '%a') AS \"Day_Of_Week\", strftime(d, '%B') AS \"Month_Name\" "
+    "FROM (SELECT DISTINCT \"Order_Date\" AS d FROM clean)"
+)
+FACT_SALES_BUILD_SQL = (
+    f"WITH {_dims_cte()} SELECT {_sql.FACT_SELECT} FROM clean c "
+    f"LEFT JOIN dim_c dc ON c.\"Customer_Name\" = dc.\"Customer_Name\" AND {_sql.in_force('dc', _C_DATE)} "
+    f"LEFT JOIN dim_p dp ON c.\"Product_Name\" = dp.\"Product_Name\" AND {_sql.in_force('dp', _C_DATE)}"
+)
+SCD2_INIT_SQL = (
+    f"WITH {_dims_cte()} SELECT 'customer' AS dimension, \"Customer_Name\" AS business_name, "
+    "\"Customer_Key\" AS member_key, \"Valid_From\", \"Valid_Until\" FROM dim_c UNION ALL "
+    "SELECT 'product', \"Product_Name\", \"Product_Key\", \"Valid_From\", \"Valid_Until\" FROM dim_p"
+)
+SILVER_FULL_REBUILD_SQL = FACT_SALES_BUILD_SQL
+ENFORCE_SCHEMA_SQL = FACT_SALES_BUILD_SQL
+TABLE_COMPACTION_SQL = FACT_SALES_BUILD_SQL
+# Order dates of either batch: a line's validity does not depend on its batch, so this is every clean order date.
+DIM_DATE_MERGE_SQL = DIM_DATE_BUILD_SQL
