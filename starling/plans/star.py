@@ -243,7 +243,7 @@ def enforce_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 _C_DATE = 'c."Order_Date"'
 
 
-def _dims_cte() -> str:
+def dimension_ctes() -> str:
     return (
         f"{_sql.clean_cte()}, {_sql.chosen_cte(CUSTOMER.name, CUSTOMER.tracked, 'cc')}, "
         f"{_sql.chosen_cte(PRODUCT.name, PRODUCT.tracked, 'pc')}, "
@@ -251,8 +251,8 @@ def _dims_cte() -> str:
     )
 
 
-DIM_CUSTOMERS_BUILD_SQL = f"WITH {_dims_cte()} SELECT * FROM dim_c"
-DIM_PRODUCTS_BUILD_SQL = f"WITH {_dims_cte()} SELECT * FROM dim_p"
+DIM_CUSTOMERS_BUILD_SQL = f"WITH {dimension_ctes()} SELECT * FROM dim_c"
+DIM_PRODUCTS_BUILD_SQL = f"WITH {dimension_ctes()} SELECT * FROM dim_p"
 DIM_DATE_BUILD_SQL = (
     f"WITH {_sql.clean_cte()} SELECT d AS \"Date_Key\", CAST(year(d) AS INTEGER) AS \"Year\", "
     "CAST(month(d) AS INTEGER) AS \"Month\", CAST(day(d) AS INTEGER) AS \"Day\", CAST(quarter(d) AS INTEGER) AS \"Quarter\", "
@@ -260,12 +260,12 @@ DIM_DATE_BUILD_SQL = (
     "FROM (SELECT DISTINCT \"Order_Date\" AS d FROM clean)"
 )
 FACT_SALES_BUILD_SQL = (
-    f"WITH {_dims_cte()} SELECT {_sql.FACT_SELECT} FROM clean c "
+    f"WITH {dimension_ctes()} SELECT {_sql.FACT_SELECT} FROM clean c "
     f"LEFT JOIN dim_c dc ON c.\"Customer_Name\" = dc.\"Customer_Name\" AND {_sql.in_force('dc', _C_DATE)} "
     f"LEFT JOIN dim_p dp ON c.\"Product_Name\" = dp.\"Product_Name\" AND {_sql.in_force('dp', _C_DATE)}"
 )
 SCD2_INIT_SQL = (
-    f"WITH {_dims_cte()} SELECT 'customer' AS dimension, \"Customer_Name\" AS business_name, "
+    f"WITH {dimension_ctes()} SELECT 'customer' AS dimension, \"Customer_Name\" AS business_name, "
     "\"Customer_Key\" AS member_key, \"Valid_From\", \"Valid_Until\" FROM dim_c UNION ALL "
     "SELECT 'product', \"Product_Name\", \"Product_Key\", \"Valid_From\", \"Valid_Until\" FROM dim_p"
 )
