@@ -95,34 +95,39 @@ def duplicate_groups(lines: DataFrame) -> DataFrame:
 def batch_profile(df: DataFrame) -> DataFrame:
     """Per column: position, rows, NULLs, exact distinct non-NULL values, min and max (as text).
 
-    One aggregation computes every column's figures; ``stack`` then turns the
-    single wide row into one row per column.
+    Two passes, each a single partial-then-final aggregation: one wide
+    aggregate gives row, NULL, min and max figures of every column (min and
+    max compare in the column's own type, so numbers sort numerically), and
+    one long-form pass (``stack`` into (column, value) pairs, distinct per
+    pair, then counted per column) gives the exact distinct counts without
+    expanding each row once per column inside one aggregate.
     """
+    fields = df.schema.fields
+    n = len(fields)
     aggs = [F.count("*").alias("_rows")]
-    for i, f in enumerate(df.schema.fields):
+    for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         aggs += [
             F.count_if(c.isNull()).alias(f"_n{i}"),
-            F.count_distinct(c).alias(f"_d{i}"),
             F.min(c).cast("string").alias(f"_lo{i}"),
             F.max(c).cast("string").alias(f"_hi{i}"),
         ]
     wide = df.agg(*aggs)
-    n = len(df.schema.fields)
-    parts = []
-    for i, f in enumerate(df.schema.fields):
-        name = f.name.replace("'", "\\'")
-        parts.append(f"'{name}', {i + 1}, _n{i}, _d{i}, _lo{i}, _hi{i}")
-    stacked = wide.selectExpr(
-        "_rows",
-        f"stack({n}, {', '.join(parts)}) as (column_name, position, nulls, distinct_values, min_value, max_value)",
-    )
-    return stacked.select(
+    parts = ", ".join(f"{i + 1}, _n{i}, _lo{i}, _hi{i}" for i in range(n))
+    figures = wide.selectExpr("_rows", f"stack({n}, {parts}) as (position, nulls, min_value, max_value)")
+
+    pairs = ", ".join(f"{i + 1}, cast(`{f.name}` as string)" for i, f in enumerate(fields))
+    values = df.selectExpr(f"stack({n}, {pairs}) as (position, value)").filter(F.col("value").isNotNull())
+    distinct = values.distinct().groupBy("position").agg(F.count("*").alias("distinct_values"))
+
+    names = df.sparkSession.createDataFrame([(i + 1, f.name) for i, f in enumerate(fields)], "position int, column_name string")
+    out = names.join(figures, "position").join(distinct, "position", "left")
+    return out.select(
         "column_name",
         F.col("position").cast("int"),
         F.col("_rows").cast("bigint").alias("rows"),
         F.col("nulls").cast("bigint"),
-        F.col("distinct_values").cast("bigint"),
+        F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
         "min_value",
         "max_value",
     )
