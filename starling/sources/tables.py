@@ -195,11 +195,14 @@ def compact_table(
 
     Rows of one partition value are brought to one writer and split into files
     of at most ``rows_per_file`` rows, so a partition holds ceil(rows /
-    rows_per_file) files. The source is only read, so it stays readable and
-    unchanged while the copy is written. Returns the new generation folder.
+    rows_per_file) files; an unpartitioned table is spread evenly over
+    ceil(rows / rows_per_file) writers. The source is only read, so it stays
+    readable and unchanged while the copy is written. Returns the new
+    generation folder.
     """
     df = table_scan(spark, source, schema)
     if partition_by:
         df = df.repartition(partition_by)
         return write_generation(df, destination, (partition_by,), rows_per_file)
-    return write_generation(df.repartition(1) if rows_per_file else df, destination, (), rows_per_file)
+    files = max(1, -(-df.count() // rows_per_file))
+    return write_generation(df.repartition(files), destination, (), rows_per_file)
