@@ -96,6 +96,17 @@ def scd2_late_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.late_changes(classified, CUSTOMER)
 
 
+def scd2_product_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incoming product keys per merge action, with versions inserted and closed."""
+    classified = history.classify_changes(_stored(spark, base_dir, PRODUCT), _incoming(spark, base_dir, PRODUCT), PRODUCT)
+    return history.scd2_summary(classified)
+
+
+def scd2_product_history_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Broken SCD2 invariants of the stored product history, one row per row and problem."""
+    return history.history_problems(_stored(spark, base_dir, PRODUCT), PRODUCT)
+
+
 def scd2_history_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Broken SCD2 invariants of the stored customer history, one row per row and problem."""
     return history.history_problems(_stored(spark, base_dir, CUSTOMER), CUSTOMER)
@@ -269,14 +280,19 @@ def _classified(spec: DimensionSpec, stored: str) -> str:
     return f"WITH {_CLEAN}, {_sql.incoming_cte(spec)}, {_sql.classified_cte(spec, stored)}"
 
 
-SCD2_SUMMARY_SQL = (
-    f"{_classified(CUSTOMER, 'customer_versions')}, actions AS (SELECT * FROM (VALUES ('new'), ('unchanged'), "
-    "('changed'), ('late')) t(action)), n AS (SELECT action, count(*) AS k FROM classified GROUP BY 1) "
-    "SELECT a.action, CAST(coalesce(n.k, 0) AS BIGINT) AS keys, "
-    "CAST(CASE WHEN a.action IN ('new', 'changed') THEN coalesce(n.k, 0) ELSE 0 END AS BIGINT) AS rows_inserted, "
-    "CAST(CASE WHEN a.action = 'changed' THEN coalesce(n.k, 0) ELSE 0 END AS BIGINT) AS rows_closed "
-    "FROM actions a LEFT JOIN n ON a.action = n.action"
-)
+def _summary_sql(spec: DimensionSpec, stored: str) -> str:
+    return (
+        f"{_classified(spec, stored)}, actions AS (SELECT * FROM (VALUES ('new'), ('unchanged'), "
+        "('changed'), ('late')) t(action)), n AS (SELECT action, count(*) AS k FROM classified GROUP BY 1) "
+        "SELECT a.action, CAST(coalesce(n.k, 0) AS BIGINT) AS keys, "
+        "CAST(CASE WHEN a.action IN ('new', 'changed') THEN coalesce(n.k, 0) ELSE 0 END AS BIGINT) AS rows_inserted, "
+        "CAST(CASE WHEN a.action = 'changed' THEN coalesce(n.k, 0) ELSE 0 END AS BIGINT) AS rows_closed "
+        "FROM actions a LEFT JOIN n ON a.action = n.action"
+    )
+
+
+SCD2_SUMMARY_SQL = _summary_sql(CUSTOMER, "customer_versions")
+SCD2_PRODUCT_SUMMARY_SQL = _summary_sql(PRODUCT, "product_versions")
 SCD2_LATE_CHANGES_SQL = (
     f"{_classified(CUSTOMER, 'customer_versions')} SELECT \"Customer_Key\", \"Customer_Name\", \"Order_Date\", "
     "\"c_Valid_From\" AS current_valid_from, list_filter(["
@@ -288,22 +304,29 @@ SCD2_LATE_CHANGES_SQL = (
 SCD2_MERGE_SQL = f"WITH {_CLEAN}, {_sql.merged_cte(CUSTOMER, 'customer_versions')} SELECT * FROM merged"
 SCD2_PRODUCT_MERGE_SQL = f"WITH {_CLEAN}, {_sql.merged_cte(PRODUCT, 'product_versions')} SELECT * FROM merged"
 
-SCD2_HISTORY_CHECK_SQL = (
-    "WITH v AS (SELECT * FROM customer_versions), "
-    "nonempty AS (SELECT *, row_number() OVER () AS rid FROM v WHERE \"Valid_Until\" IS NULL OR \"Valid_Until\" > \"Valid_From\"), "
-    "p AS (SELECT \"Customer_Key\", \"Customer_Name\", \"Valid_From\", \"Valid_Until\", 'multiple_open' AS problem FROM v "
-    "WHERE \"Valid_Until\" IS NULL AND \"Customer_Key\" IN (SELECT \"Customer_Key\" FROM v WHERE \"Valid_Until\" IS NULL "
-    "GROUP BY 1 HAVING count(*) > 1) "
-    "UNION ALL SELECT \"Customer_Key\", \"Customer_Name\", \"Valid_From\", \"Valid_Until\", 'inverted' FROM v WHERE \"Valid_Until\" < \"Valid_From\" "
-    "UNION ALL SELECT \"Customer_Key\", \"Customer_Name\", \"Valid_From\", \"Valid_Until\", 'empty' FROM v WHERE \"Valid_Until\" = \"Valid_From\" "
-    "UNION ALL SELECT a.\"Customer_Key\", a.\"Customer_Name\", a.\"Valid_From\", a.\"Valid_Until\", 'overlap' FROM nonempty a "
-    "WHERE EXISTS (SELECT 1 FROM nonempty b WHERE b.\"Customer_Key\" = a.\"Customer_Key\" AND b.rid <> a.rid "
-    "AND b.\"Valid_From\" < coalesce(a.\"Valid_Until\", DATE '9999-12-31') AND a.\"Valid_From\" < coalesce(b.\"Valid_Until\", DATE '9999-12-31')) "
-    "UNION ALL SELECT \"Customer_Key\", \"Customer_Name\", \"Valid_From\", \"Valid_Until\", 'key_mismatch' FROM v WHERE \"Customer_Key\" <> md5(\"Customer_Name\") "
-    "UNION ALL SELECT \"Customer_Key\", \"Customer_Name\", \"Valid_From\", \"Valid_Until\", 'repeated' FROM v "
-    "WHERE (" + ", ".join(_Q(c) for c in CUSTOMER.columns) + ") IN (SELECT (" + ", ".join(_Q(c) for c in CUSTOMER.columns)
-    + ") FROM v GROUP BY ALL HAVING count(*) > 1)) SELECT * FROM p"
-)
+def _history_check_sql(spec: DimensionSpec, stored: str) -> str:
+    key, name = _Q(spec.key), _Q(spec.name)
+    out = f"{key}, {name}, \"Valid_From\", \"Valid_Until\""
+    row = ", ".join(_Q(c) for c in spec.columns)
+    end = "coalesce({t}.\"Valid_Until\", DATE '9999-12-31')"
+    return (
+        f"WITH v AS (SELECT * FROM {stored}), "
+        "nonempty AS (SELECT *, row_number() OVER () AS rid FROM v WHERE \"Valid_Until\" IS NULL OR \"Valid_Until\" > \"Valid_From\"), "
+        f"p AS (SELECT {out}, 'multiple_open' AS problem FROM v WHERE \"Valid_Until\" IS NULL AND {key} IN "
+        f"(SELECT {key} FROM v WHERE \"Valid_Until\" IS NULL GROUP BY 1 HAVING count(*) > 1) "
+        f"UNION ALL SELECT {out}, 'inverted' FROM v WHERE \"Valid_Until\" < \"Valid_From\" "
+        f"UNION ALL SELECT {out}, 'empty' FROM v WHERE \"Valid_Until\" = \"Valid_From\" "
+        f"UNION ALL SELECT a.{key}, a.{name}, a.\"Valid_From\", a.\"Valid_Until\", 'overlap' FROM nonempty a "
+        f"WHERE EXISTS (SELECT 1 FROM nonempty b WHERE b.{key} = a.{key} AND b.rid <> a.rid "
+        f"AND b.\"Valid_From\" < {end.format(t='a')} AND a.\"Valid_From\" < {end.format(t='b')}) "
+        f"UNION ALL SELECT {out}, 'key_mismatch' FROM v WHERE {key} <> md5({name}) "
+        f"UNION ALL SELECT {out}, 'repeated' FROM v WHERE ({row}) IN (SELECT ({row}) FROM v GROUP BY ALL HAVING count(*) > 1)) "
+        "SELECT * FROM p"
+    )
+
+
+SCD2_HISTORY_CHECK_SQL = _history_check_sql(CUSTOMER, "customer_versions")
+SCD2_PRODUCT_HISTORY_CHECK_SQL = _history_check_sql(PRODUCT, "product_versions")
 
 
 def _merged_both() -> str:

@@ -86,6 +86,19 @@ def fact_sales_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return star.fact_sales(clean, star.build_dimension(clean, CUSTOMER), star.build_dimension(clean, PRODUCT))
 
 
+def fact_sales_closed_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales facts keyed to first-load versions under the inclusive validity rule (``Valid_From <= d <= end``).
+
+    On a first load every member has one open version, so this equals the
+    half-open facts; it is the comparison point for history where a change day
+    makes the inclusive rule count a sale twice.
+    """
+    from starling.operators.joins import CLOSED
+
+    clean = clean_sales(spark, base_dir)
+    return star.fact_sales(clean, star.build_dimension(clean, CUSTOMER), star.build_dimension(clean, PRODUCT), CLOSED)
+
+
 def scd2_init(spark: SparkSession, base_dir: str) -> DataFrame:
     """First-load versions of both dimensions in one table: dimension, business name, key, validity."""
     clean = clean_sales(spark, base_dir)
@@ -274,3 +287,8 @@ ENFORCE_SCHEMA_SQL = FACT_SALES_BUILD_SQL
 TABLE_COMPACTION_SQL = FACT_SALES_BUILD_SQL
 # Order dates of either batch: a line's validity does not depend on its batch, so this is every clean order date.
 DIM_DATE_MERGE_SQL = DIM_DATE_BUILD_SQL
+FACT_SALES_CLOSED_BOUNDS_SQL = (
+    f"WITH {dimension_ctes()} SELECT {_sql.FACT_SELECT} FROM clean c "
+    f"LEFT JOIN dim_c dc ON c.\"Customer_Name\" = dc.\"Customer_Name\" AND {_sql.in_force('dc', _C_DATE, True)} "
+    f"LEFT JOIN dim_p dp ON c.\"Product_Name\" = dp.\"Product_Name\" AND {_sql.in_force('dp', _C_DATE, True)}"
+)

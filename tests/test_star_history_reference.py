@@ -45,3 +45,18 @@ def test_matches_reference(spark, request, name, folder):
 def test_written_tables_match_reference(spark, odd_dir, name):
     job, sql = WRITING[name]
     assert_same_rows(job(spark, odd_dir), duck(odd_dir, sql))
+
+
+OWN = {
+    "scd2_product_summary": (history.scd2_product_summary, history.SCD2_PRODUCT_SUMMARY_SQL),
+    "scd2_product_history_check": (history.scd2_product_history_check, history.SCD2_PRODUCT_HISTORY_CHECK_SQL),
+    "fact_sales_closed_bounds": (star.fact_sales_closed_bounds, star.FACT_SALES_CLOSED_BOUNDS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(OWN))
+@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
+def test_product_side_and_closed_facts_match_reference(spark, request, name, folder):
+    base = request.getfixturevalue(folder)
+    job, sql = OWN[name]
+    assert_same_rows(job(spark, base), duck(base, sql))
