@@ -266,45 +266,51 @@ def replay_batches(dim: DataFrame, events: DataFrame, spec: DimensionSpec, batch
     """Apply batches one after another to stored history, as repeated :func:`scd2_merge` calls would.
 
     Merges of different members never interact, so the replay runs per
-    member: its batch events, sorted by ``batch_order``, are folded with
-    Spark's ``aggregate`` over a state of open and closed versions, entirely
-    in the JVM. Per batch and member the rule is that of ``scd2_merge``: the
-    current version is the open one with the greatest ``Valid_From``; equal
-    tracked values change nothing; a change dated on or after it closes it
-    and opens a new version; an earlier-dated change is late and ignored.
+    member in one pass: the member's stored versions and its batch events
+    (sorted by ``batch_order``) meet in one row, a JVM-side ``aggregate`` folds
+    the events over a state of open and closed versions, and one ``explode``
+    emits the member's final versions. Per batch the rule is that of
+    ``scd2_merge``: the current version is the open one with the greatest
+    ``Valid_From``; equal tracked values change nothing; a change dated on or
+    after it closes it and opens a new version; an earlier change is late.
     """
     a = _attr_fields(spec)
-    ev_struct = F.struct(
-        F.col(batch_order).alias("o"),
-        F.col(spec.date).alias("d"),
-        *[F.col(c).alias(x) for c, x in zip(spec.tracked, a)],
-        F.col(spec.name).alias("n"),
+
+    def attrs_from(cols):
+        return [F.col(c).alias(x) for c, x in zip(cols, a)]
+
+    ev = events.groupBy(spec.key).agg(
+        F.array_sort(
+            F.collect_list(
+                F.struct(F.col(batch_order).alias("o"), F.col(spec.date).alias("d"), *attrs_from(spec.tracked), F.col(spec.name).alias("n"))
+            )
+        ).alias("_ev")
     )
-    ev = events.groupBy(spec.key).agg(F.array_sort(F.collect_list(ev_struct)).alias("_ev"))
-    open_struct = F.struct(
-        F.col("Valid_From").alias("f"),
-        *[F.col(c).alias(x) for c, x in zip(spec.tracked, a)],
-        F.col(spec.name).alias("n"),
-        F.lit(0).alias("s"),
+    rows = dim.groupBy(spec.key).agg(
+        F.collect_list(
+            F.struct(F.col("Valid_From").alias("f"), *attrs_from(spec.tracked), F.col(spec.name).alias("n"), F.col("Valid_Until").alias("u"))
+        ).alias("_rows")
     )
-    open0 = current_versions(dim).groupBy(spec.key).agg(F.collect_list(open_struct).alias("_open0"))
-    joined = ev.join(open0, spec.key, "left")
+    joined = rows.join(ev, spec.key, "full_outer")
 
     attr_types = ", ".join(f"{x}: string" for x in a)
+    row_type = f"array<struct<f: date, {attr_types}, n: string, u: date>>"
     open_type = f"array<struct<f: date, {attr_types}, n: string, s: int>>"
     closed_type = f"array<struct<f: date, {attr_types}, n: string, s: int, u: date>>"
+    ev_type = f"array<struct<o: {events.schema[batch_order].dataType.simpleString()}, d: date, {attr_types}, n: string>>"
+
+    def attrs_of(v: str) -> str:
+        return ", ".join(f"'{x}', {v}.{x}" for x in a)
+
     cur = "array_max(st.open)"
     same = " AND ".join(f"({cur}.{x} <=> e.{x})" for x in a)
-    new_open = "named_struct('f', e.d, " + ", ".join(f"'{x}', e.{x}" for x in a) + ", 'n', e.n, 's', 1)"
-    closed_cur = (
-        f"named_struct('f', {cur}.f, "
-        + ", ".join(f"'{x}', {cur}.{x}" for x in a)
-        + f", 'n', {cur}.n, 's', {cur}.s, 'u', e.d)"
-    )
+    open0 = f"transform(filter(r, x -> x.u IS NULL), x -> named_struct('f', x.f, {attrs_of('x')}, 'n', x.n, 's', 0))"
+    new_open = f"named_struct('f', e.d, {attrs_of('e')}, 'n', e.n, 's', 1)"
+    closed_cur = f"named_struct('f', {cur}.f, {attrs_of(cur)}, 'n', {cur}.n, 's', {cur}.s, 'u', e.d)"
     fold = f"""
     aggregate(
-      _ev,
-      named_struct('open', coalesce(_open0, cast(array() as {open_type})), 'closed', cast(array() as {closed_type})),
+      ev,
+      named_struct('open', cast({open0} AS {open_type}), 'closed', cast(array() AS {closed_type})),
       (st, e) -> CASE
         WHEN size(st.open) = 0 THEN named_struct('open', array({new_open}), 'closed', st.closed)
         WHEN {same} THEN st
@@ -314,33 +320,25 @@ def replay_batches(dim: DataFrame, events: DataFrame, spec: DimensionSpec, batch
         ELSE st
       END)
     """
-    folded = joined.select(spec.key, F.expr(fold).alias("_st"))
-
-    # Stored rows closed during the replay (all identical copies of a closed open row).
-    closes = folded.select(spec.key, F.explode(F.filter("_st.closed", lambda c: c["s"] == 0)).alias("_c")).select(
+    match = " AND ".join(["c.s = 0", "c.f = x.f", "c.n <=> x.n", *[f"c.{i} <=> x.{i}" for i in a]])
+    stored_out = (
+        f"transform(r, x -> named_struct('f', x.f, {attrs_of('x')}, 'n', x.n, "
+        f"'u', CASE WHEN x.u IS NULL THEN get(filter(st.closed, c -> {match}), 0).u ELSE x.u END))"
+    )
+    opened_out = f"transform(filter(st.open, x -> x.s = 1), x -> named_struct('f', x.f, {attrs_of('x')}, 'n', x.n, 'u', CAST(NULL AS DATE)))"
+    closed_out = f"transform(filter(st.closed, x -> x.s = 1), x -> named_struct('f', x.f, {attrs_of('x')}, 'n', x.n, 'u', x.u))"
+    state = joined.select(
         spec.key,
-        F.col("_c.f").alias("_c_from"),
-        *[F.col(f"_c.{x}").alias(f"_c_{c}") for c, x in zip(spec.tracked, a)],
-        F.col("_c.n").alias(f"_c_{spec.name}"),
-        F.col("_c.u").alias("_close_at"),
+        F.coalesce(F.col("_rows"), F.expr(f"cast(array() AS {row_type})")).alias("r"),
+        F.coalesce(F.col("_ev"), F.expr(f"cast(array() AS {ev_type})")).alias("ev"),
+    ).select(spec.key, "r", F.expr(fold).alias("st"))
+    versions = state.select(
+        spec.key, F.explode(F.expr(f"concat({stored_out}, {opened_out}, {closed_out})")).alias("_v")
     )
-    cond = [dim[spec.key] == closes[spec.key], F.col("Valid_Until").isNull(), F.col("Valid_From") == F.col("_c_from")]
-    cond += [dim[c].eqNullSafe(closes[f"_c_{c}"]) for c in (*spec.tracked, spec.name)]
-    stored = dim.select(*spec.columns).join(closes, cond, "left").select(
-        *[dim[c] for c in spec.columns if c != "Valid_Until"],
-        F.coalesce(F.col("_close_at"), dim["Valid_Until"]).alias("Valid_Until"),
+    return versions.select(
+        spec.key,
+        F.col("_v.n").alias(spec.name),
+        *[F.col(f"_v.{x}").alias(c) for c, x in zip(spec.tracked, a)],
+        F.col("_v.f").alias("Valid_From"),
+        F.col("_v.u").alias("Valid_Until"),
     )
-
-    def inserted(arr: str, until) -> DataFrame:
-        rows = folded.select(spec.key, F.explode(F.filter(arr, lambda c: c["s"] == 1)).alias("_v"))
-        return rows.select(
-            spec.key,
-            F.col("_v.n").alias(spec.name),
-            *[F.col(f"_v.{x}").alias(c) for c, x in zip(spec.tracked, a)],
-            F.col("_v.f").alias("Valid_From"),
-            until.alias("Valid_Until"),
-        )
-
-    opened = inserted("_st.open", F.lit(None).cast("date"))
-    closed = inserted("_st.closed", F.col("_v.u"))
-    return stored.select(*spec.columns).unionByName(opened).unionByName(closed)
