@@ -117,6 +117,32 @@ def header_name_map(headers: DataFrame, field: str = "field") -> DataFrame:
     return checked
 
 
+def add_partition_date(
+    df: DataFrame,
+    source: str = "order_date",
+    fmt: str = "dd-MM-yyyy",
+    fallback: str | None = None,
+    grain: str = "day",
+    name: str = "Partition_Date",
+) -> DataFrame:
+    """Add the partition date of each row, parsed from ``source`` (NULL when it does not parse).
+
+    When the source column is absent the fallback date (or today's date) is
+    used for every row. ``grain="month"`` truncates to the first of the month.
+    """
+    from starling.functions import parse_day_first_date
+
+    if source in df.columns:
+        day = parse_day_first_date(source) if fmt == "dd-MM-yyyy" else F.try_to_date(F.col(source), fmt)
+    else:
+        day = F.lit(fallback).cast("date") if fallback else F.current_date()
+    if grain == "month":
+        day = F.trunc(day, "month")
+    elif grain != "day":
+        raise ValueError(f"unknown grain {grain!r}")
+    return df.withColumn(name, day)
+
+
 def dedup_rows(typed: DataFrame) -> DataFrame:
     """One row per distinct combination of the 24 typed columns (NULLs equal, NaN equal).
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,3 +52,33 @@ def fact_sales_latest(clean: DataFrame, customers: DataFrame, products: DataFram
     with_customer = point_in_time_join(clean, customers, CUSTOMER, latest_only=True).drop("Valid_From")
     with_product = point_in_time_join(with_customer, products, PRODUCT, latest_only=True).drop("Valid_From")
     return fact_projection(with_product)
+
+
+@dataclass(frozen=True)
+class StarTables:
+    """The four silver tables as DataFrames."""
+
+    customers: DataFrame
+    products: DataFrame
+    dates: DataFrame
+    facts: DataFrame
+
+
+def star_schema(clean: DataFrame, previous: StarTables | None = None) -> StarTables:
+    """Star tables for a batch of clean rows.
+
+    Without ``previous`` it is a first load. With it, both dimensions are
+    merged into the previous ones, new order dates extend the date dimension,
+    and the facts cover this batch only, keyed to the merged versions
+    (greatest ``Valid_From`` where stored history overlaps).
+    """
+    from starling.operators.history import incoming_members, scd2_merge
+
+    if previous is None:
+        customers = build_dimension(clean, CUSTOMER)
+        products = build_dimension(clean, PRODUCT)
+        return StarTables(customers, products, date_dimension(clean), fact_sales(clean, customers, products))
+    customers = scd2_merge(previous.customers, incoming_members(clean, CUSTOMER), CUSTOMER)
+    products = scd2_merge(previous.products, incoming_members(clean, PRODUCT), PRODUCT)
+    dates = merge_date_dimension(previous.dates, clean)
+    return StarTables(customers, products, dates, fact_sales_latest(clean, customers, products))

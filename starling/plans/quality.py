@@ -28,8 +28,16 @@ log = logging.getLogger(__name__)
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw, deduplicated, rejected and kept counts and per-rule failures of all landed lines."""
-    return quality.quality_report(inputs.order_lines(spark, base_dir))
+    """Raw, deduplicated, rejected and kept counts and per-rule failures of all landed lines.
+
+    The one-row report is computed once; a positive rejected count is logged
+    as a warning, not raised.
+    """
+    report = quality.quality_report(inputs.order_lines(spark, base_dir))
+    rows = report.collect()
+    result = spark.createDataFrame(rows, report.schema)
+    warn_on_rejections(result)
+    return result
 
 
 def warn_on_rejections(report: DataFrame) -> int:

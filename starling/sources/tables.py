@@ -96,12 +96,14 @@ def write_generation(
     partition_by: tuple[str, ...] = (),
     rows_per_file: int | None = None,
     note: str = "",
+    switch: bool = True,
 ) -> str:
-    """Write ``df`` as a new generation of a managed table and switch the pointer to it.
+    """Write ``df`` as a new generation of a managed table and (unless ``switch`` is False) make it current.
 
     The previous generation stays readable until the switch, and a failed
     write leaves the pointer where it was. ``note`` is stored beside the
-    pointer (for example the last delivery applied). Returns the new folder.
+    pointer (for example the last delivery applied). Returns the new folder;
+    :func:`switch_to` makes an unswitched generation current later.
     """
     spark = df.sparkSession
     gen = f"{GENERATION_PREFIX}{uuid.uuid4().hex[:16]}"
@@ -114,10 +116,16 @@ def write_generation(
     writer.parquet(folder)
     if note:
         _write_text_atomically(spark, f"{folder}/_note", note)
-    _write_text_atomically(spark, f"{location.rstrip('/')}/{POINTER}", gen)
+    if switch:
+        switch_to(spark, location, folder)
     return folder
 
 
+def switch_to(spark: SparkSession, location: str, folder: str) -> None:
+    """Make a generation folder of ``location`` its current content."""
+    _write_text_atomically(spark, f"{location.rstrip('/')}/{POINTER}", folder.rstrip("/").rsplit("/", 1)[-1])
+
+
 def generation_note(spark: SparkSession, location: str) -> str | None:
     gen = current_generation(spark, location)
     return _read_text(spark, f"{gen}/_note") if gen else None
@@ -197,12 +205,19 @@ def compact_table(
     of at most ``rows_per_file`` rows, so a partition holds ceil(rows /
     rows_per_file) files; an unpartitioned table is spread evenly over
     ceil(rows / rows_per_file) writers. The source is only read, so it stays
-    readable and unchanged while the copy is written. Returns the new
+    readable and unchanged while the copy is written, and the copy becomes
+    current only after its row count matches the source's. Returns the new
     generation folder.
     """
     df = table_scan(spark, source, schema)
+    before = df.count()
     if partition_by:
-        df = df.repartition(partition_by)
-        return write_generation(df, destination, (partition_by,), rows_per_file)
-    files = max(1, -(-df.count() // rows_per_file))
-    return write_generation(df.repartition(files), destination, (), rows_per_file)
+        folder = write_generation(df.repartition(partition_by), destination, (partition_by,), rows_per_file, switch=False)
+    else:
+        files = max(1, -(-before // rows_per_file))
+        folder = write_generation(df.repartition(files), destination, (), rows_per_file, switch=False)
+    after = spark.read.schema(schema).parquet(folder).count()
+    if after != before:
+        raise RuntimeError(f"compaction of {source} wrote {after} rows instead of {before}; not switched")
+    switch_to(spark, destination, folder)
+    return folder

@@ -216,3 +216,28 @@ def test_replay_matches_sequential_merges(spark):
         events = part if events is None else events.unionByName(part)
     replayed = history.replay_batches(stored, events, SPEC, "_order")
     assert versions(replayed) == versions(current)
+
+
+def test_star_schema_first_load_then_incremental(spark):
+    from starling.operators.star import star_schema
+    from starling.schema import CLEAN_SCHEMA
+
+    def clean(rows):
+        base = {c.name: None for c in CLEAN_SCHEMA.fields}
+        out = []
+        for order_no, day, name, city, product in rows:
+            r = dict(base, Order_No=order_no, Order_Date=day, Customer_Name=name, City=city, Address="a", State="s",
+                     Customer_Type="t", Product_Name=product, Product_Category="c", Product_Container="Box", Total=1.0)
+            out.append(tuple(r[c.name] for c in CLEAN_SCHEMA.fields))
+        return spark.createDataFrame(out, CLEAN_SCHEMA)
+
+    first = star_schema(clean([("1-1", D(2015, 1, 1), "K", "Perth", "P"), ("1-2", D(2015, 1, 5), "K", "Perth", "P")]))
+    assert first.facts.filter(F.col("Customer_Key").isNull()).count() == 0 and first.facts.count() == 2
+    second = star_schema(clean([("2-1", D(2015, 2, 1), "K", "Hobart", "P")]), first)
+    assert sorted((r["City"], r["Valid_Until"]) for r in second.customers.collect()) == [
+        ("Hobart", None),
+        ("Perth", D(2015, 2, 1)),
+    ]
+    assert second.dates.count() == 3
+    fact = second.facts.first()
+    assert fact["Order_No"] == "2-1" and fact["Customer_Key"] is not None

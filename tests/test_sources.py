@@ -156,3 +156,16 @@ def test_header_name_clash_fails(spark):
     with pytest.raises(Exception, match="same name"):
         header_name_map(fields).collect()
     assert header_name_map(spark.createDataFrame([("Discount %",), ("Discount $",)], "field string")).count() == 2
+
+
+def test_add_partition_date_grains_and_fallback(spark):
+    from starling.operators.cleanse import add_partition_date
+
+    df = spark.createDataFrame([("15-02-2015",), ("1-2-2015",), (None,)], "order_date string")
+    days = [r["Partition_Date"] for r in add_partition_date(df).collect()]
+    assert days == [datetime.date(2015, 2, 15), None, None]
+    months = [r["Partition_Date"] for r in add_partition_date(df, grain="month").collect()]
+    assert months == [datetime.date(2015, 2, 1), None, None]
+    other = spark.createDataFrame([("x",)], "order_no string")
+    assert add_partition_date(other, fallback="2016-01-31").first()["Partition_Date"] == datetime.date(2016, 1, 31)
+    assert add_partition_date(other).first()["Partition_Date"] is not None
