@@ -63,7 +63,7 @@ def apply_types(df: DataFrame, keep: tuple[str, ...] = LINEAGE_COLUMNS) -> DataF
     return df.select(*kept, *[typed_value(s) for s in SOURCE_TO_CLEAN])
 
 
-def rename_headers(df: DataFrame) -> DataFrame:
+def normalize_names(df: DataFrame) -> DataFrame:
     """Give every column its clean name (space to ``_``, ``%`` to ``Percent``, ``$`` to ``Amount``).
 
     Raises when two columns would end with the same name.

@@ -126,6 +126,15 @@ def switch_to(spark: SparkSession, location: str, folder: str) -> None:
     _write_text_atomically(spark, f"{location.rstrip('/')}/{POINTER}", folder.rstrip("/").rsplit("/", 1)[-1])
 
 
+def overwrite_table(df: DataFrame, location: str) -> str:
+    """Replace an unpartitioned table, even with rows computed from the table itself.
+
+    The rows are written next to the current generation, which stays readable
+    (and is what ``df`` reads) until the new one has committed.
+    """
+    return write_generation(df, location)
+
+
 def generation_note(spark: SparkSession, location: str) -> str | None:
     gen = current_generation(spark, location)
     return _read_text(spark, f"{gen}/_note") if gen else None
