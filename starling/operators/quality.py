@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.functions import name_fold, parse_day_first_date
+from starling.operators.deliveries import attach_deliveries
 from starling.operators.cleanse import (
     apply_types,
     dedup_rows,
@@ -240,7 +241,7 @@ def delivery_reconciliation(lines: DataFrame, landing: DataFrame) -> DataFrame:
     other occurrence is a repeat.
     """
     order = landing.select("delivery_id", F.struct("delivered_at", "delivery_id").alias("_order"))
-    typed = apply_types(lines).join(order, "delivery_id", "left")
+    typed = attach_deliveries(apply_types(lines), order)
     first = typed.groupBy(*CLEAN_COLUMNS).agg(
         F.min(F.struct("_order", "line_no")).alias("_first"), F.count("*").alias("_copies")
     )
@@ -288,7 +289,7 @@ def redelivered_files(lines: DataFrame, landing: DataFrame) -> DataFrame:
     )
     later = ranked.filter(F.col("_nth") > 1).select("delivery_id", "file_name", "first_delivery_id")
     pairs = later.select("delivery_id", "first_delivery_id")
-    mine = lines.join(pairs, "delivery_id").select(
+    mine = attach_deliveries(lines, pairs, "inner").select(
         F.col("delivery_id").alias("_d"), "line_no", *[F.col(c).alias(f"_m_{c}") for c in SOURCE_COLUMNS]
     )
     theirs = (
@@ -331,7 +332,7 @@ def late_rows_by_partition(lines: DataFrame, landing: DataFrame) -> DataFrame:
         "delivery_id", F.add_months(F.trunc(utc_date(F.col("delivered_at")), "month"), -1).alias("_limit")
     )
     late = (
-        with_month.join(delivered, "delivery_id")
+        attach_deliveries(with_month, delivered, "inner")
         .filter(F.col("Partition_Month") < F.col("_limit"))
         .groupBy("delivery_id", "Partition_Month")
         .agg(F.count("*").alias("late_lines"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.operators import cleanse, history, star
+from starling.operators.deliveries import attach_deliveries
 from starling.operators.joins import CLOSED, HALF_OPEN, point_in_time_join as pit_join
 from starling.plans import inputs
 from starling.plans import sql_text as _sql
@@ -229,7 +230,7 @@ def replay_deliveries(lines: DataFrame, landing: DataFrame, stored: DataFrame, s
     """
     order = landing.select("delivery_id", F.struct("delivered_at", "delivery_id").alias("_order"))
     typed = cleanse.apply_types(lines, keep=("delivery_id",))
-    clean = cleanse.fill_unknown(cleanse.quality_filter(typed)).join(order, "delivery_id")
+    clean = attach_deliveries(cleanse.fill_unknown(cleanse.quality_filter(typed)), order, "inner")
     events = history.batch_events(clean, spec, "_order")
     return history.replay_batches(stored, events, spec, "_order")
 

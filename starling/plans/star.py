@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starling.operators import cleanse, star
+from starling.operators.deliveries import attach_deliveries
 from starling.plans import inputs
 from starling.plans import sql_text as _sql
 from starling.plans.cleansing import clean_sales
@@ -172,7 +173,7 @@ def early_and_late_lines(spark: SparkSession, base_dir: str) -> tuple[DataFrame,
     """Lines of deliveries that arrived before 2015 and all other lines."""
     lines = inputs.order_lines(spark, base_dir)
     landing = inputs.landing_files(spark, base_dir).select("delivery_id", "delivered_at")
-    tagged = lines.join(landing, "delivery_id", "left")
+    tagged = attach_deliveries(lines, landing)
     early = arrived_early()
     return tagged.filter(early).drop("delivered_at"), tagged.filter(~early | F.col("delivered_at").isNull()).drop(
         "delivered_at"
