@@ -60,3 +60,9 @@ def test_product_side_and_closed_facts_match_reference(spark, request, name, fol
     base = request.getfixturevalue(folder)
     job, sql = OWN[name]
     assert_same_rows(job(spark, base), duck(base, sql))
+
+
+def test_written_star_holds_together(spark, odd_dir):
+    rows = {r["check"]: (r["violations"], r["passed"]) for r in star.star_consistency_check(spark, odd_dir).collect()}
+    assert len(rows) == 7
+    assert all(v == (0, True) for v in rows.values()), rows
