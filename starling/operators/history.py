@@ -101,14 +101,19 @@ def classify_changes(dim: DataFrame, incoming: DataFrame, spec: DimensionSpec) -
     return joined.withColumn("action", action)
 
 
-def scd2_merge(dim: DataFrame, incoming: DataFrame, spec: DimensionSpec) -> DataFrame:
+def scd2_merge(
+    dim: DataFrame, incoming: DataFrame, spec: DimensionSpec, classified: DataFrame | None = None
+) -> DataFrame:
     """Merge one batch (one chosen row per member) into stored history; returns the full new dimension.
 
     Changed members close their current version at the incoming date and open
     a new version from that date; new members open a version; unchanged, late
     and absent members, and every other stored row, stay exactly as stored.
+    ``classified`` may pass the output of :func:`classify_changes` when the
+    caller also reports on it, so the classification runs once.
     """
-    classified = classify_changes(dim, incoming, spec)
+    if classified is None:
+        classified = classify_changes(dim, incoming, spec)
     closes = classified.filter(F.col("action") == "changed").select(
         spec.key,
         F.col("cur.Valid_From").alias("_c_from"),

@@ -63,9 +63,11 @@ def point_in_time_join_closed(spark: SparkSession, base_dir: str) -> DataFrame:
     return _pit(spark, base_dir, CLOSED)
 
 
-def merge_and_write(dim: DataFrame, incoming: DataFrame, spec: DimensionSpec, location: str) -> DataFrame:
+def merge_and_write(
+    dim: DataFrame, incoming: DataFrame, spec: DimensionSpec, location: str, classified: DataFrame | None = None
+) -> DataFrame:
     """Merge a batch into a dimension, write the result as a new generation and return it read back."""
-    write_generation(history.scd2_merge(dim, incoming, spec), location)
+    write_generation(history.scd2_merge(dim, incoming, spec, classified), location)
     return table_scan(dim.sparkSession, location, spec.schema)
 
 
@@ -131,9 +133,12 @@ def incremental_load(
     merged = {}
     for spec, stored, location in ((CUSTOMER, customers, where.customers), (PRODUCT, products, where.products)):
         incoming = history.incoming_members(clean, spec)
-        classified = history.classify_changes(stored, incoming, spec)
-        summaries[spec.label] = history.scd2_summary(classified)
-        merged[spec.label] = merge_and_write(stored, incoming, spec, location)
+        # One row per incoming member: small next to the lines, reused by the merge and its report.
+        classified = history.classify_changes(stored, incoming, spec).persist()
+        merged[spec.label] = merge_and_write(stored, incoming, spec, location, classified)
+        summary = history.scd2_summary(classified)
+        summaries[spec.label] = spark.createDataFrame(summary.collect(), summary.schema)
+        classified.unpersist()
     from starling.schema import DATE_DIM_SCHEMA
 
     dates = table_scan(spark, where.dates, DATE_DIM_SCHEMA)
