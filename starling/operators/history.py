@@ -169,6 +169,24 @@ def late_changes(classified: DataFrame, spec: DimensionSpec) -> DataFrame:
     )
 
 
+def change_frequency(classified: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Per tracked attribute: incoming members whose value differs from their current version.
+
+    Counted over members that have a current version (``changed`` and
+    ``late`` members); ``members`` is that number, so the share of members
+    changing an attribute is ``changed_members / members``.
+    """
+    matched = classified.filter(F.col("cur").isNotNull())
+    aggs = [F.count("*").alias("_members")] + [
+        F.count_if(~F.col(c).eqNullSafe(F.col(f"cur.{c}"))).alias(f"_d{i}") for i, c in enumerate(spec.tracked)
+    ]
+    wide = matched.agg(*aggs)
+    parts = ", ".join(f"'{c}', _d{i}" for i, c in enumerate(spec.tracked))
+    return wide.selectExpr(f"stack({len(spec.tracked)}, {parts}) as (attribute, changed_members)", "_members").select(
+        "attribute", F.col("changed_members").cast("bigint"), F.col("_members").cast("bigint").alias("members")
+    )
+
+
 def detect_changes(dim: DataFrame, incoming: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Incoming members whose tracked attributes differ from at least one open version.
 

@@ -110,6 +110,20 @@ def scd2_product_history_check(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.history_problems(_stored(spark, base_dir, PRODUCT), PRODUCT)
 
 
+def scd2_product_late_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incoming product changes dated before the current stored version, left unapplied."""
+    classified = history.classify_changes(_stored(spark, base_dir, PRODUCT), _incoming(spark, base_dir, PRODUCT), PRODUCT)
+    return history.late_changes(classified, PRODUCT)
+
+
+def customer_change_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per tracked customer attribute, incoming members whose value differs from their current stored version."""
+    classified = history.classify_changes(
+        _stored(spark, base_dir, CUSTOMER), _incoming(spark, base_dir, CUSTOMER), CUSTOMER
+    )
+    return history.change_frequency(classified, CUSTOMER)
+
+
 def scd2_history_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Broken SCD2 invariants of the stored customer history, one row per row and problem."""
     return history.history_problems(_stored(spark, base_dir, CUSTOMER), CUSTOMER)
@@ -240,6 +254,16 @@ def replay_deliveries(lines: DataFrame, landing: DataFrame, stored: DataFrame, s
     return history.replay_batches(stored, events, spec, "_order")
 
 
+def scd2_product_replay_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored product history after every delivery is merged in arrival order, each as its own batch."""
+    return replay_deliveries(
+        inputs.order_lines(spark, base_dir),
+        inputs.landing_files(spark, base_dir),
+        _stored(spark, base_dir, PRODUCT),
+        PRODUCT,
+    )
+
+
 def scd2_replay_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored customer history after every delivery is merged in arrival order, each as its own batch."""
     return replay_deliveries(
@@ -299,13 +323,24 @@ def _summary_sql(spec: DimensionSpec, stored: str) -> str:
 
 SCD2_SUMMARY_SQL = _summary_sql(CUSTOMER, "customer_versions")
 SCD2_PRODUCT_SUMMARY_SQL = _summary_sql(PRODUCT, "product_versions")
-SCD2_LATE_CHANGES_SQL = (
-    f"{_classified(CUSTOMER, 'customer_versions')} SELECT \"Customer_Key\", \"Customer_Name\", \"Order_Date\", "
-    "\"c_Valid_From\" AS current_valid_from, list_filter(["
-    + ", ".join(
-        f"CASE WHEN NOT ({_Q(c)} IS NOT DISTINCT FROM {_Q('c_' + c)}) THEN '{c}' END" for c in CUSTOMER.tracked
+def _late_changes_sql(spec: DimensionSpec, stored: str) -> str:
+    return (
+        f"{_classified(spec, stored)} SELECT {_Q(spec.key)}, {_Q(spec.name)}, \"Order_Date\", "
+        "\"c_Valid_From\" AS current_valid_from, list_filter(["
+        + ", ".join(f"CASE WHEN NOT ({_Q(c)} IS NOT DISTINCT FROM {_Q('c_' + c)}) THEN '{c}' END" for c in spec.tracked)
+        + "], lambda x: x IS NOT NULL) AS changed_columns FROM classified WHERE action = 'late'"
+    )
+
+
+SCD2_LATE_CHANGES_SQL = _late_changes_sql(CUSTOMER, "customer_versions")
+SCD2_PRODUCT_LATE_CHANGES_SQL = _late_changes_sql(PRODUCT, "product_versions")
+CUSTOMER_CHANGE_FREQUENCY_SQL = (
+    f"{_classified(CUSTOMER, 'customer_versions')} "
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS attribute, count(*) FILTER (WHERE NOT ({_Q(c)} IS NOT DISTINCT FROM {_Q('c_' + c)})) AS changed_members, "
+        "count(*) AS members FROM classified WHERE action IN ('changed', 'late', 'unchanged')"
+        for c in CUSTOMER.tracked
     )
-    + "], lambda x: x IS NOT NULL) AS changed_columns FROM classified WHERE action = 'late'"
 )
 SCD2_MERGE_SQL = f"WITH {_CLEAN}, {_sql.merged_cte(CUSTOMER, 'customer_versions')} SELECT * FROM merged"
 SCD2_PRODUCT_MERGE_SQL = f"WITH {_CLEAN}, {_sql.merged_cte(PRODUCT, 'product_versions')} SELECT * FROM merged"

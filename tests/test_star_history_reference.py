@@ -51,6 +51,8 @@ OWN = {
     "scd2_product_summary": (history.scd2_product_summary, history.SCD2_PRODUCT_SUMMARY_SQL),
     "scd2_product_history_check": (history.scd2_product_history_check, history.SCD2_PRODUCT_HISTORY_CHECK_SQL),
     "fact_sales_closed_bounds": (star.fact_sales_closed_bounds, star.FACT_SALES_CLOSED_BOUNDS_SQL),
+    "scd2_product_late_changes": (history.scd2_product_late_changes, history.SCD2_PRODUCT_LATE_CHANGES_SQL),
+    "customer_change_frequency": (history.customer_change_frequency, history.CUSTOMER_CHANGE_FREQUENCY_SQL),
 }
 
 
