@@ -198,6 +198,20 @@ def fact_lookup_misses(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def fact_sales_closed_after_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts of all clean sales against the merged customer and product history under the inclusive rule.
+
+    With ``Valid_From <= d <= coalesce(Valid_Until, 2099-12-31)`` a sale dated
+    on a change day matches both the closing and the opening version, so such
+    sales appear twice; comparing the row count with the clean rows measures
+    that duplication.
+    """
+    clean = clean_sales(spark, base_dir)
+    customers = _merged_dimension(spark, base_dir, clean, CUSTOMER)
+    products = _merged_dimension(spark, base_dir, clean, PRODUCT)
+    return star.fact_sales(clean, customers, products, CLOSED)
+
+
 def sales_per_customer_version(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales and totals of every customer version after merging the batch, versions without sales kept."""
     from starling.operators.reports import sales_per_version
@@ -401,3 +415,8 @@ SALES_PER_CUSTOMER_VERSION_SQL = (
     "CASE WHEN count(c.\"Total\") > 0 THEN sum(c.\"Total\") END AS total_amount FROM v LEFT JOIN clean c "
     f"ON c.\"Customer_Name\" = v.\"Customer_Name\" AND {_sql.in_force('v', _C_DATE)} GROUP BY 1, 2, 3"
 )
+FACT_SALES_CLOSED_AFTER_MERGE_SQL = (
+    f"WITH {_merged_both()} SELECT {_sql.FACT_SELECT} FROM clean c "
+    f"LEFT JOIN merged_c dc ON c.\"Customer_Name\" = dc.\"Customer_Name\" AND {_sql.in_force('dc', _C_DATE, True)} "
+    f"LEFT JOIN merged_p dp ON c.\"Product_Name\" = dp.\"Product_Name\" AND {_sql.in_force('dp', _C_DATE, True)}"
+)

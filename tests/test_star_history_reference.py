@@ -53,6 +53,7 @@ OWN = {
     "fact_sales_closed_bounds": (star.fact_sales_closed_bounds, star.FACT_SALES_CLOSED_BOUNDS_SQL),
     "scd2_product_late_changes": (history.scd2_product_late_changes, history.SCD2_PRODUCT_LATE_CHANGES_SQL),
     "customer_change_frequency": (history.customer_change_frequency, history.CUSTOMER_CHANGE_FREQUENCY_SQL),
+    "fact_sales_closed_after_merge": (history.fact_sales_closed_after_merge, history.FACT_SALES_CLOSED_AFTER_MERGE_SQL),
 }
 
 
