@@ -14,7 +14,6 @@ from starling.functions import name_fold, parse_day_first_date
 from starling.operators.deliveries import attach_deliveries
 from starling.operators.cleanse import (
     apply_types,
-    dedup_rows,
     failed_rules,
     passes_quality,
     quality_rules,

@@ -8,7 +8,6 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starling.schema import BRONZE_SCHEMA, CUSTOMER, FACT_SCHEMA, SOURCE_COLUMNS, SOURCE_HEADERS
 from starling.sources import tables

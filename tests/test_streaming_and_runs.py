@@ -6,9 +6,6 @@ import datetime
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
-from starling.operators import cleanse
 from starling.plans import run
 from starling.schema import SOURCE_COLUMNS, SOURCE_HEADERS
 from starling.streaming import deliveries, ingest
