@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 BROADCAST_DELIVERY_LIMIT = 2_000_000
 
 
-def attach_deliveries(lines: DataFrame, manifest: DataFrame, how: str = "left") -> DataFrame:
-    """Join lines to manifest columns on ``delivery_id``.
+def attach_deliveries(lines: DataFrame, manifest: DataFrame, how: str = "left", key: str = "delivery_id") -> DataFrame:
+    """Join lines to manifest columns on ``key`` (a delivery id).
 
     The manifest has one row per delivery, far fewer than lines. It is
     broadcast after its row count is checked against
@@ -19,4 +19,4 @@ def attach_deliveries(lines: DataFrame, manifest: DataFrame, how: str = "left")
     a regular shuffle join that adaptive execution can split.
     """
     side = F.broadcast(manifest) if manifest.count() <= BROADCAST_DELIVERY_LIMIT else manifest
-    return lines.join(side, "delivery_id", how)
+    return lines.join(side, key, how)

@@ -292,8 +292,7 @@ def redelivered_files(lines: DataFrame, landing: DataFrame) -> DataFrame:
         F.col("delivery_id").alias("_d"), "line_no", *[F.col(c).alias(f"_m_{c}") for c in SOURCE_COLUMNS]
     )
     theirs = (
-        lines.withColumnRenamed("delivery_id", "first_delivery_id")
-        .join(pairs, "first_delivery_id")
+        attach_deliveries(lines.withColumnRenamed("delivery_id", "first_delivery_id"), pairs, "inner", "first_delivery_id")
         .select(F.col("delivery_id").alias("_d"), "line_no", *[F.col(c).alias(f"_f_{c}") for c in SOURCE_COLUMNS])
         .withColumn("_in_first", F.lit(True))
     )
