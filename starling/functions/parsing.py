@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from starling.schema import DAY_FIRST_FORMAT
 
+# Patterns end with \z, not $, which would also match before a trailing line break.
 # Optional sign, digits with an optional decimal point (or a point and digits), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Optional sign, digits, optionally a point and more digits; group 1 is the integer part.
-INTEGER_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+INTEGER_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 # Exactly two-digit day, two-digit month and four-digit year.
-DAY_FIRST_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
+DAY_FIRST_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
 NAN_TEXT = "NaN"
 
 

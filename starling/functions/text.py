@@ -20,6 +20,9 @@ def fill_unknown(c: Column | str) -> Column:
 
 
 def name_fold(c: Column | str) -> Column:
-    """Case- and space-insensitive form of a name: lower case, white-space runs collapsed, ends trimmed."""
+    """Case- and space-insensitive form of a name: white-space runs collapsed, ends trimmed, case folded.
+
+    Lower-casing leaves two letters with a second lower-case form, final sigma and long s.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.trim(F.regexp_replace(F.lower(col), r"\s+", " "))
+    return F.trim(F.regexp_replace(F.translate(F.lower(col), "ςſ", "σs"), r"\s+", " "))

@@ -121,7 +121,7 @@ def running_monthly_revenue(clean: DataFrame) -> DataFrame:
 def order_number(order_no: str = "Order_No"):
     """Order number: the text before the last ``-`` of an order line number, or all of it."""
     c = F.col(order_no)
-    return F.when(F.instr(c, "-") > 0, F.regexp_extract(c, r"^(.*)-[^-]*$", 1)).otherwise(c)
+    return F.when(F.instr(c, "-") > 0, F.regexp_extract(c, r"(?s)^(.*)-[^-]*\z", 1)).otherwise(c)
 
 
 def order_totals(clean: DataFrame) -> DataFrame:

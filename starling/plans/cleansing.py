@@ -22,11 +22,14 @@ from starling.operators.star import date_dimension
 from starling.plans import inputs
 from starling.plans import sql_text as _sql
 from starling.schema import (
+    CLEAN_SCHEMA,
     CUSTOMER,
     DESCRIPTIVE_COLUMNS,
     MONEY_COLUMNS,
     SOURCE_TO_CLEAN,
 )
+from starling.sources.tables import table_scan, write_generation
+from starling.sources.workspace import new_work_dir
 
 CLEAN_TO_SOURCE = {v: k for k, v in SOURCE_TO_CLEAN.items()}
 
@@ -126,6 +129,13 @@ def clean_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleanse.clean_sales(inputs.order_lines(spark, base_dir))
 
 
+def staged_clean_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same rows written once and read back, for jobs that need them several times."""
+    location = new_work_dir(spark, "clean_sales")
+    write_generation(clean_sales(spark, base_dir), location)
+    return table_scan(spark, location, CLEAN_SCHEMA)
+
+
 def one_row_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per customer name, the earliest clean order, ties broken by the tracked attributes."""
     return history.one_row_per_key(clean_sales(spark, base_dir), CUSTOMER)

@@ -12,10 +12,10 @@ from starling.operators.deliveries import attach_deliveries
 from starling.operators.joins import CLOSED, HALF_OPEN, point_in_time_join as pit_join
 from starling.plans import inputs
 from starling.plans import sql_text as _sql
-from starling.plans.cleansing import clean_sales
+from starling.plans.cleansing import clean_sales, staged_clean_sales
 from starling.plans.star import StarLocations
 from starling.schema import CLEAN_SCHEMA, CUSTOMER, FACT_SCHEMA, PRODUCT, DimensionSpec
-from starling.sources.tables import overwrite_partitions, table_scan, write_generation
+from starling.sources.tables import current_generation, overwrite_partitions, table_scan, write_generation
 from starling.sources.workspace import new_work_dir
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ def detect_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _pit(spark: SparkSession, base_dir: str, bounds: str) -> DataFrame:
-    clean = clean_sales(spark, base_dir).select("Order_No", "Order_Date", "Customer_Name")
+    clean = staged_clean_sales(spark, base_dir).select("Order_No", "Order_Date", "Customer_Name")
     joined = pit_join(clean, _stored(spark, base_dir, CUSTOMER), CUSTOMER, bounds=bounds)
     return joined.select("Order_No", "Order_Date", "Customer_Name", "Customer_Key", "Valid_From")
 
@@ -130,19 +130,23 @@ def scd2_history_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incremental_load(
-    lines: DataFrame, customers: DataFrame, products: DataFrame, where: StarLocations
+    lines: DataFrame, where: StarLocations, customers: DataFrame | None = None, products: DataFrame | None = None
 ) -> dict[str, DataFrame]:
     """Apply one batch of source lines to stored history and write the star tables under ``where``.
 
-    Both dimensions are merged and written as new generations (the stored
-    ones are only read); the batch's new order dates extend the date
+    Both dimensions are merged and written as new generations. Stored history is what
+    ``where`` holds, from a rebuild or an earlier load, unless given; the batch's new order dates extend the date
     dimension; the batch's facts, keyed to the versions in force (greatest
     ``Valid_From`` where stored history overlaps), replace only the fact
     partitions the batch touches. Returns the per-action merge counts.
     """
     spark = lines.sparkSession
-    cleanse.clean_sales(lines).write.parquet(where.clean)
-    clean = spark.read.schema(CLEAN_SCHEMA).parquet(where.clean)
+    write_generation(cleanse.clean_sales(lines), where.clean)
+    clean = table_scan(spark, where.clean, CLEAN_SCHEMA)
+    if customers is None:
+        customers = table_scan(spark, where.customers, CUSTOMER.schema)
+    if products is None:
+        products = table_scan(spark, where.products, PRODUCT.schema)
     summaries = {}
     merged = {}
     for spec, stored, location in ((CUSTOMER, customers, where.customers), (PRODUCT, products, where.products)):
@@ -158,7 +162,11 @@ def incremental_load(
     dates = table_scan(spark, where.dates, DATE_DIM_SCHEMA)
     write_generation(star.merge_date_dimension(dates, clean), where.dates)
     facts = star.fact_sales_latest(clean, merged["customer"], merged["product"])
-    overwrite_partitions(facts, where.facts, "Partition_Date")
+    stored = current_generation(spark, where.facts)
+    if stored:
+        overwrite_partitions(facts, stored, "Partition_Date")
+    else:
+        write_generation(facts.hint("rebalance", "Partition_Date"), where.facts, ("Partition_Date",))
     for label, summary in summaries.items():
         for row in summary.collect():
             log.info("%s merge: %s keys %s", label, row["action"], row["keys"])
@@ -170,9 +178,9 @@ def silver_incremental_load(spark: SparkSession, base_dir: str) -> DataFrame:
     where = StarLocations(new_work_dir(spark, "silver"))
     incremental_load(
         inputs.source_lines(spark, base_dir),
+        where,
         _stored(spark, base_dir, CUSTOMER),
         _stored(spark, base_dir, PRODUCT),
-        where,
     )
     return table_scan(spark, where.facts, FACT_SCHEMA)
 
@@ -184,7 +192,7 @@ def _merged_dimension(spark: SparkSession, base_dir: str, clean: DataFrame, spec
 
 def fact_lookup_misses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean sales finding no customer or no product version in force after merging the batch."""
-    clean = clean_sales(spark, base_dir)
+    clean = staged_clean_sales(spark, base_dir)
     flags = clean.select("Order_No", "Order_Date", "Customer_Name", "Product_Name")
     for spec, flag in ((CUSTOMER, "missing_customer"), (PRODUCT, "missing_product")):
         dim = _merged_dimension(spark, base_dir, clean, spec)
@@ -206,7 +214,7 @@ def fact_sales_closed_after_merge(spark: SparkSession, base_dir: str) -> DataFra
     sales appear twice; comparing the row count with the clean rows measures
     that duplication.
     """
-    clean = clean_sales(spark, base_dir)
+    clean = staged_clean_sales(spark, base_dir)
     customers = _merged_dimension(spark, base_dir, clean, CUSTOMER)
     products = _merged_dimension(spark, base_dir, clean, PRODUCT)
     return star.fact_sales(clean, customers, products, CLOSED)
@@ -216,7 +224,7 @@ def sales_per_customer_version(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales and totals of every customer version after merging the batch, versions without sales kept."""
     from starling.operators.reports import sales_per_version
 
-    clean = clean_sales(spark, base_dir)
+    clean = staged_clean_sales(spark, base_dir)
     dim = _merged_dimension(spark, base_dir, clean, CUSTOMER)
     return sales_per_version(dim, clean, CUSTOMER.name, CUSTOMER.key)
 
@@ -226,9 +234,9 @@ def sales_by_customer_type_as_of(spark: SparkSession, base_dir: str) -> DataFram
     where = StarLocations(new_work_dir(spark, "silver"))
     incremental_load(
         inputs.source_lines(spark, base_dir),
+        where,
         _stored(spark, base_dir, CUSTOMER),
         _stored(spark, base_dir, PRODUCT),
-        where,
     )
     facts = table_scan(spark, where.facts, FACT_SCHEMA)
     customers = table_scan(spark, where.customers, CUSTOMER.schema)

@@ -12,7 +12,7 @@ from starling.operators import cleanse, star
 from starling.operators.deliveries import attach_deliveries
 from starling.plans import inputs
 from starling.plans import sql_text as _sql
-from starling.plans.cleansing import clean_sales
+from starling.plans.cleansing import clean_sales, staged_clean_sales
 from starling.schema import (
     CLEAN_SCHEMA,
     CUSTOMER,
@@ -83,7 +83,7 @@ def dim_date_build(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fact_sales_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales facts keyed to the first-load customer and product versions in force on each order date."""
-    clean = clean_sales(spark, base_dir)
+    clean = staged_clean_sales(spark, base_dir)
     return star.fact_sales(clean, star.build_dimension(clean, CUSTOMER), star.build_dimension(clean, PRODUCT))
 
 
@@ -96,13 +96,13 @@ def fact_sales_closed_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from starling.operators.joins import CLOSED
 
-    clean = clean_sales(spark, base_dir)
+    clean = staged_clean_sales(spark, base_dir)
     return star.fact_sales(clean, star.build_dimension(clean, CUSTOMER), star.build_dimension(clean, PRODUCT), CLOSED)
 
 
 def scd2_init(spark: SparkSession, base_dir: str) -> DataFrame:
     """First-load versions of both dimensions in one table: dimension, business name, key, validity."""
-    clean = clean_sales(spark, base_dir)
+    clean = staged_clean_sales(spark, base_dir)
     parts = []
     for spec in (CUSTOMER, PRODUCT):
         dim = star.build_dimension(clean, spec)
@@ -121,8 +121,8 @@ def scd2_init(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_star(clean: DataFrame, where: StarLocations) -> None:
     """Stage the clean rows once, then build and write the four star tables from the staged copy."""
     spark = clean.sparkSession
-    clean.write.parquet(where.clean)
-    staged = spark.read.schema(CLEAN_SCHEMA).parquet(where.clean)
+    write_generation(clean, where.clean)
+    staged = table_scan(spark, where.clean, CLEAN_SCHEMA)
     customers = star.build_dimension(staged, CUSTOMER)
     products = star.build_dimension(staged, PRODUCT)
     write_generation(customers, where.customers)
@@ -224,7 +224,7 @@ def star_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild and write the star schema, then check that the written tables hold together."""
     where = StarLocations(new_work_dir(spark, "silver"))
     rebuild_star(inputs.source_lines(spark, base_dir), where)
-    clean = spark.read.schema(CLEAN_SCHEMA).parquet(where.clean)
+    clean = table_scan(spark, where.clean, CLEAN_SCHEMA)
     return consistency_checks(
         clean,
         table_scan(spark, where.facts, FACT_SCHEMA),

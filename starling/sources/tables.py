@@ -1,10 +1,10 @@
 """Reading and writing the warehouse tables as Parquet.
 
 Tables are addressed by location. A managed table keeps each complete write
-in its own generation folder and a small pointer file naming the current
-one, so replacing a table never deletes what readers are using: a new
-generation is written next to the old one and the pointer is switched only
-after the write has committed. Plain Parquet folders (tables written by other
+in its own generation folder; small numbered pointer files name them, and the
+highest number is current. Replacing a table deletes nothing that readers use: a
+new generation is written next to the old one, and one more pointer appears in a
+single rename after the write has committed. Plain Parquet folders (tables written by other
 tools) are read as they are.
 """
 
@@ -14,7 +14,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 POINTER = "_current"
 GENERATION_PREFIX = "_gen-"
@@ -51,26 +50,44 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    """Write a one-line file under a temporary name, then rename it over ``path``."""
+def _write_new_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a one-line file under a temporary name, then rename it to ``path``; False if that exists."""
     fs, p = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        # Hadoop's rename does not replace; the pointer is tiny and rewritten whole.
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
-        raise OSError(f"could not switch pointer {path}")
+    if not fs.exists(p) and fs.rename(tmp, p):
+        return True
+    fs.delete(tmp, False)
+    return False
+
+
+def _latest(spark: SparkSession, path: str) -> int:
+    """Highest number of the files ``<path>-<number>``, or 0."""
+    fs, _ = _fs(spark, path)
+    found = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}-*")) or []
+    names = [str(s.getPath().getName()) for s in found]
+    return max((int(n.rsplit("-", 1)[1]) for n in names if n.rsplit("-", 1)[1].isdigit()), default=0)
+
+
+def put_text(spark: SparkSession, path: str, text: str) -> None:
+    """Record a new line of text under ``path``; what was recorded before stays until the new line is there."""
+    while not _write_new_text(spark, f"{path}-{_latest(spark, path) + 1:010d}", text):
+        pass
+
+
+def get_text(spark: SparkSession, path: str) -> str | None:
+    """The line of text last recorded under ``path``, or None."""
+    number = _latest(spark, path)
+    return _read_text(spark, f"{path}-{number:010d}") if number else None
 
 
 def current_generation(spark: SparkSession, location: str) -> str | None:
     """Folder of the current generation of a managed table, or None."""
-    name = _read_text(spark, f"{location.rstrip('/')}/{POINTER}")
+    name = get_text(spark, f"{location.rstrip('/')}/{POINTER}")
     return f"{location.rstrip('/')}/{name}" if name else None
 
 
@@ -83,11 +100,7 @@ def table_scan(spark: SparkSession, location: str, schema: T.StructType) -> Data
     target = current_generation(spark, location) or location
     if not path_exists(spark, target):
         return spark.createDataFrame([], schema)
-    try:
-        df = spark.read.schema(schema).parquet(target)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return df.select(*[f.name for f in schema.fields])
+    return spark.read.schema(schema).parquet(target).select(*[f.name for f in schema.fields])
 
 
 def write_generation(
@@ -115,7 +128,7 @@ def write_generation(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
     if note:
-        _write_text_atomically(spark, f"{folder}/_note", note)
+        put_text(spark, f"{folder}/_note", note)
     if switch:
         switch_to(spark, location, folder)
     return folder
@@ -123,7 +136,7 @@ def write_generation(
 
 def switch_to(spark: SparkSession, location: str, folder: str) -> None:
     """Make a generation folder of ``location`` its current content."""
-    _write_text_atomically(spark, f"{location.rstrip('/')}/{POINTER}", folder.rstrip("/").rsplit("/", 1)[-1])
+    put_text(spark, f"{location.rstrip('/')}/{POINTER}", folder.rstrip("/").rsplit("/", 1)[-1])
 
 
 def overwrite_table(df: DataFrame, location: str) -> str:
@@ -137,7 +150,13 @@ def overwrite_table(df: DataFrame, location: str) -> str:
 
 def generation_note(spark: SparkSession, location: str) -> str | None:
     gen = current_generation(spark, location)
-    return _read_text(spark, f"{gen}/_note") if gen else None
+    return get_text(spark, f"{gen}/_note") if gen else None
+
+
+def drop_generation(spark: SparkSession, folder: str) -> None:
+    """Delete a superseded generation; only for one that the caller has written itself in the same run."""
+    fs, p = _fs(spark, folder)
+    fs.delete(p, True)
 
 
 def partitioned_write(df: DataFrame, path: str, by: str, mode: str = "errorifexists") -> None:

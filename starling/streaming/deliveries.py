@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from starling.operators import cleanse, history
 from starling.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, CUSTOMER, DimensionSpec
-from starling.sources.tables import generation_note, table_scan, write_generation
+from starling.sources.tables import drop_generation, generation_note, table_scan, write_generation
 
 log = logging.getLogger(__name__)
 
@@ -52,10 +52,12 @@ def clean_stream(deliveries: DataFrame) -> DataFrame:
     return cleanse.fill_unknown(cleanse.quality_filter(first_seen))
 
 
-def run_clean_sales(spark: SparkSession, stream_dir: str, output_dir: str, checkpoint_dir: str) -> None:
+def run_clean_sales(
+    spark: SparkSession, stream_dir: str, output_dir: str, checkpoint_dir: str, files_per_trigger: int = 1
+) -> None:
     """Append the clean rows of every new delivery to ``output_dir`` (exactly-once file sink), then stop."""
     query = (
-        clean_stream(delivery_stream(spark, stream_dir, None))
+        clean_stream(delivery_stream(spark, stream_dir, files_per_trigger))
         .writeStream.format("parquet")
         .option("path", output_dir)
         .option("checkpointLocation", checkpoint_dir)
@@ -75,14 +77,16 @@ def read_clean_sales(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(CLEAN_SCHEMA).parquet(output_dir)
 
 
-def run_daily_revenue(spark: SparkSession, stream_dir: str, table_dir: str, checkpoint_dir: str) -> None:
+def run_daily_revenue(
+    spark: SparkSession, stream_dir: str, table_dir: str, checkpoint_dir: str, files_per_trigger: int = 1
+) -> None:
     """Keep a table of lines and revenue per order date current; late lines update their day again.
 
     The running aggregation lives in the checkpoint's state store; each
     micro-batch emits the days it changed, which replace those days' rows in a
     new generation of the table.
     """
-    daily = clean_stream(delivery_stream(spark, stream_dir, None)).groupBy("Order_Date").agg(
+    daily = clean_stream(delivery_stream(spark, stream_dir, files_per_trigger)).groupBy("Order_Date").agg(
         F.count("*").alias("lines"), F.sum("Total").alias("revenue")
     )
     schema = T.StructType(
@@ -122,18 +126,21 @@ def delivery_quality(batch: DataFrame) -> DataFrame:
     ).select("delivery_id", "delivered_at", "lines", "rejected", "reject_rate")
 
 
-def run_quality_monitor(spark: SparkSession, stream_dir: str, output_dir: str, checkpoint_dir: str) -> None:
+def run_quality_monitor(
+    spark: SparkSession, stream_dir: str, output_dir: str, checkpoint_dir: str, files_per_trigger: int = 1
+) -> None:
     """Append one quality row per delivery as it is read; warn on deliveries with rejected lines."""
 
     def report(batch: DataFrame, batch_id: int) -> None:
         rows = delivery_quality(batch)
         rows.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch={batch_id}")
         written = batch.sparkSession.read.parquet(f"{output_dir.rstrip('/')}/batch={batch_id}")
-        for r in written.filter(F.col("rejected") > 0).select("delivery_id", "rejected", "lines").collect():
-            log.warning("delivery %s: %s of %s lines rejected", r["delivery_id"], r["rejected"], r["lines"])
+        deliveries, rejected = written.where("rejected > 0").agg(F.count("*"), F.sum("rejected")).first()
+        if deliveries:
+            log.warning("batch %d: %d lines of %d deliveries rejected", batch_id, rejected, deliveries)
 
     query = (
-        delivery_stream(spark, stream_dir, None)
+        delivery_stream(spark, stream_dir, files_per_trigger)
         .writeStream.foreachBatch(report)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
@@ -160,8 +167,10 @@ def read_quality_monitor(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(schema).option("basePath", output_dir).parquet(output_dir).drop("batch")
 
 
-def _order_token(delivered_at, delivery_id) -> str:
-    return f"{delivered_at.isoformat()}|{int(delivery_id):020d}"
+def _progress(note: str | None) -> tuple[int, int]:
+    """Micro-batch and place in it of the last delivery applied, from a generation's note."""
+    batch, _, place = (note or "").strip().partition(":")
+    return (int(batch), int(place)) if place else (-1, -1)
 
 
 def run_dimension_merge(
@@ -174,27 +183,31 @@ def run_dimension_merge(
 ) -> None:
     """Merge each delivery, in arrival order, into the dimension at ``dim_dir`` and write it after each one.
 
-    The dimension's generation note records the last delivery applied, so a
-    retried micro-batch skips deliveries already merged; ``start`` seeds the
-    dimension on the first run.
+    The dimension's generation note records the micro-batch and the delivery's place
+    in it, so a retried micro-batch skips exactly the deliveries already merged,
+    whatever their dates; ``start`` seeds the dimension on the first run. Of the
+    generations that this run writes, the last two are kept.
     """
     if generation_note(spark, dim_dir) is None:
         write_generation(start.select(*spec.columns), dim_dir, note=" ")
 
+    written: list[str] = []
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         batch = batch.persist()
         try:
             order = batch.select("delivered_at", "delivery_id").distinct().orderBy("delivered_at", "delivery_id").collect()
-            for row in order:
-                token = _order_token(row["delivered_at"], row["delivery_id"])
-                done = (generation_note(session, dim_dir) or "").strip()
-                if done and token <= done:
+            for place, row in enumerate(order):
+                if (batch_id, place) <= _progress(generation_note(session, dim_dir)):
                     continue
                 lines = batch.filter(F.col("delivery_id") == row["delivery_id"])
                 incoming = history.incoming_members(cleanse.clean_sales(lines), spec)
                 current = table_scan(session, dim_dir, spec.schema)
-                write_generation(history.scd2_merge(current, incoming, spec), dim_dir, note=token)
+                merged = history.scd2_merge(current, incoming, spec)
+                written.append(write_generation(merged, dim_dir, note=f"{batch_id}:{place}"))
+                if len(written) > 2:
+                    drop_generation(session, written.pop(0))
         finally:
             batch.unpersist()
 

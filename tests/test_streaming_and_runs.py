@@ -112,6 +112,29 @@ def test_dimension_stream_merges_each_delivery_once(spark):
     assert got == [("Hobart", datetime.date(2015, 3, 1), None), ("Perth", datetime.date(2015, 2, 1), datetime.date(2015, 3, 1))]
 
 
+def test_dimension_stream_merges_deliveries_that_arrive_out_of_order(spark):
+    from starling.schema import CUSTOMER
+    from starling.sources.tables import table_scan
+
+    root = scratch()
+    stream = os.path.join(root, "stream")
+    start = spark.createDataFrame([], CUSTOMER.schema)
+    for delivery, days, name in ((1, 5, "Ann Lee"), (2, 1, "Bo Ek"), (3, 5, "Cy Orr")):
+        write_delivery(spark, stream, delivery, T0 + datetime.timedelta(days=days), [line("1-1", "01-02-2015", "$1.00", name)])
+        deliveries.run_dimension_merge(spark, stream, f"{root}/dim", f"{root}/ckpt", start)
+    names = {r["Customer_Name"] for r in table_scan(spark, f"{root}/dim", CUSTOMER.schema).collect()}
+    assert names == {"Ann Lee", "Bo Ek", "Cy Orr"}
+
+
+def test_streams_update_once_per_delivery(spark):
+    root = scratch()
+    stream = os.path.join(root, "stream")
+    for delivery in (1, 2, 3):
+        write_delivery(spark, stream, delivery, T0, [line(f"{delivery}-1", "01-02-2015", "$1.00")])
+    deliveries.run_clean_sales(spark, stream, f"{root}/out", f"{root}/ckpt")
+    assert len([f for f in os.listdir(f"{root}/ckpt/commits") if f.isdigit()]) == 3
+
+
 def write_extract(folder: str, name: str, lines: list[dict]) -> None:
     os.makedirs(folder, exist_ok=True)
     with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
