@@ -12,7 +12,8 @@ from __future__ import annotations
 import base64
 import json
 import re
-from collections.abc import Iterator
+import struct
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,7 +26,7 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 #: How byte-level vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose ids one task keeps; when they are that many it starts anew.
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 1_000_000
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 #: The split pattern for texts made of the characters below only, where letters and digits are these ranges.
@@ -78,6 +79,18 @@ def read_definition(path: str) -> str:
     return tokenizer_from_ranks({base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+class _Pieces(dict[str, bytes]):
+    """Ids of pieces; one that is not there yet is encoded when it is asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        self[piece] = found = self.encode(piece)
+        return found
+
+
 class Encoder:
     """Encodes and decodes with one tokenizer, remembering the ids of pieces."""
 
@@ -96,25 +109,19 @@ class Encoder:
             and byte_level
             and (split == [SPLIT_PATTERN] and len(steps) == 2 or not split and len(steps) == 1 and steps[0]["use_regex"])
         )
-        self.known: dict[str, bytes] = {}
+        self.known = _Pieces(self._whole)
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian 32-bit numbers; special tokens in the text count, none are added."""
         if not self.by_piece or _UNUSUAL.search(text) or any(s in text for s in self.special):
             return self._whole(text)
-        pieces = _PIECES.findall(text)
-        try:
-            return b"".join(map(self.known.__getitem__, pieces))
-        except KeyError:
-            if len(self.known) > KNOWN_PIECES:
-                self.known.clear()
-            for piece in pieces:
-                if piece not in self.known:
-                    self.known[piece] = self._whole(piece)
-            return b"".join(map(self.known.__getitem__, pieces))
+        if len(self.known) > KNOWN_PIECES:
+            self.known.clear()
+        return b"".join(map(self.known.__getitem__, _PIECES.findall(text)))
 
     def token_bytes(self) -> list[bytes]:
         """The bytes of every token, by id; a special token has its own text's."""
