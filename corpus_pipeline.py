@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm import packing, quality, repeats, simhash, toxicity
-from starling.llm.staging import documents, free_name, stage
+from starling.llm.staging import documents, free_name, short_batches, stage
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the base limits or the learned quality rules reject."""
+    short_batches(spark)
     rules = quality.fit_rules(docs, _labels(spark, base_dir))
     judged = quality.judge(docs, rules)
     return judged.where(F.col(judged.columns[-1])).select(*docs.columns)
@@ -25,12 +26,14 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 def keep_civil_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
+    short_batches(spark)
     weights = toxicity.fit_toxicity(docs, _labels(spark, base_dir))
     return docs.where(toxicity.toxicity_score(F.col("text"), weights) < 0.5)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group."""
+    short_batches(spark)
     groups = simhash.near_duplicates(docs.select("doc_id", "text"), shingle_words=4, max_bits=4)
     spare = stage(groups.where("doc_id <> component_id").select("doc_id"), "near-duplicates")
     return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
@@ -38,6 +41,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Remove passages that occur more than once; a character that is only partly repeated stays."""
+    short_batches(spark)
     cut = repeats.remove_repeats(docs)
     kept = F.col(cut.columns[-3])
     text = free_name(cut, "remaining")
@@ -51,6 +55,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Place all that is left in training sequences."""
+    short_batches(spark)
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from starling.llm.staging import free_name
 
 #: Bytes of text in a block, on average, and of text whose keys one range holds.
-BLOCK_BYTES = 8 << 20
-RANGE_BYTES = 24 << 20
+BLOCK_BYTES = 4 << 20
+RANGE_BYTES = 12 << 20
 
 MESSAGE = "block int, range int, keys binary, facts binary"
 ANSWER = "block int, range int, answers binary"

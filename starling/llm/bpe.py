@@ -26,7 +26,7 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 #: How byte-level vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose ids one task keeps; when they are that many it starts anew.
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 300_000
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 #: The split pattern for texts made of the characters below only, where letters and digits are these ranges.

@@ -37,6 +37,12 @@ def id_fold(column: str = "doc_id", folds: int = 5) -> Column:
     return F.crc32(F.col(column).cast("string").cast("binary")) % folds
 
 
+def short_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers in batches of some megabytes, since several are in memory at once."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ``documents`` table of an input folder."""
+    """The ``documents`` table of an input folder, to be read in short batches."""
+    short_batches(spark)
     return spark.read.parquet(f"{base_dir.rstrip('/')}/documents.parquet")
