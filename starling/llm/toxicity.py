@@ -76,10 +76,9 @@ def train_ftrl(
         w = -(z[i] - np.sign(z[i]) * lasso) / ((beta + np.sqrt(n[i])) / alpha + l2)
         return np.where(np.abs(z[i]) <= lasso, 0.0, w)
 
-    rows = [np.append(r, DIMENSIONS) for r in rows]
     for _ in range(passes):
         for k in rng.permutation(len(rows)):
-            i = rows[k]
+            i = np.append(rows[k], DIMENSIONS)
             w = weights(i)
             g = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - labels[k]
             z[i] += g - (np.sqrt(n[i] + g * g) - np.sqrt(n[i])) / alpha * w
@@ -90,7 +89,7 @@ def train_ftrl(
 
 def _train(table: pa.Table) -> pa.Table:
     table = table.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
-    rows = [np.asarray(x.values, dtype=np.int64) for x in table["features"]]
+    rows = [np.asarray(x.values) for x in table["features"]]
     w, intercept = train_ftrl(rows, table["toxic"].to_numpy().astype(float))
     kept = np.flatnonzero(w)
     return pa.table(
