@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,9 +89,10 @@ def train_ftrl(
 
 
 def _train(table: pa.Table) -> pa.Table:
-    table = table.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
-    rows = [np.asarray(x.values) for x in table["features"]]
-    w, intercept = train_ftrl(rows, table["toxic"].to_numpy().astype(float))
+    # Only the order is sorted: the features are most of the table and stay where they are.
+    order = pc.sort_indices(table.select(["doc_id", "toxic"]), [("doc_id", "ascending"), ("toxic", "ascending")]).to_numpy()
+    features = [np.asarray(x.values) for x in table["features"]]
+    w, intercept = train_ftrl([features[i] for i in order], table["toxic"].to_numpy()[order].astype(float))
     kept = np.flatnonzero(w)
     return pa.table(
         {"feature": np.append(kept, -1).astype(np.int32), "weight": np.append(w[kept], intercept).astype(np.float64)}
