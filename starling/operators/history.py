@@ -11,10 +11,11 @@ member with very many incoming rows is reduced map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.functions import member_key
+from starling.operators.joins import resolve_versions
 from starling.schema import DimensionSpec
 
 ACTIONS = ("new", "unchanged", "changed", "late")
@@ -365,3 +366,51 @@ def replay_batches(dim: DataFrame, events: DataFrame, spec: DimensionSpec, batch
         F.col("_v.f").alias("Valid_From"),
         F.col("_v.u").alias("Valid_Until"),
     )
+
+
+def versions_from_days(states: DataFrame, spec: DimensionSpec, day: str) -> DataFrame:
+    """Versions of members whose attributes are known at certain days.
+
+    ``states`` has one row per business name and ``day``: the tracked attributes from that
+    day on, in a struct ``state`` that is NULL where none apply. Days that change nothing
+    are passed over, so neighbouring versions differ and a NULL state leaves a gap.
+    """
+    by_member = Window.partitionBy(spec.name).orderBy(day)
+    changes = states.withColumn("_before", F.lag("state").over(by_member)).where(
+        ~F.col("state").eqNullSafe(F.col("_before"))
+    )
+    return (
+        changes.withColumn("Valid_Until", F.lead(day).over(by_member))
+        .where(F.col("state").isNotNull())
+        .select(
+            member_key(spec.name).alias(spec.key),
+            spec.name,
+            *[F.col(f"state.{c}").alias(c) for c in spec.tracked],
+            F.col(day).alias("Valid_From"),
+            "Valid_Until",
+        )
+    )
+
+
+def full_history(clean: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Every change that the sales show: a version starts on each order date with other attributes than the one before.
+
+    Where a member's rows of one day disagree, the smallest tracked values count.
+    """
+    state = F.min(F.struct(*[F.col(c) for c in spec.tracked])).alias("state")
+    return versions_from_days(clean.groupBy(spec.name, spec.date).agg(state), spec, spec.date)
+
+
+def repair_history(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """History without repeats, empty, inverted or overlapping versions that answers every lookup as before.
+
+    On each day the version with the greatest ``Valid_From`` counts, then the greatest
+    tracked values. That can only change where a version begins or ends, so only those days
+    are looked up.
+    """
+    versions = dim.select(spec.name, *spec.tracked, "Valid_From", "Valid_Until").distinct()
+    days = versions.select(spec.name, F.explode(F.array("Valid_From", "Valid_Until")).alias("day"))
+    days = days.where(F.col("day").isNotNull()).distinct()
+    found = resolve_versions(days, versions, spec.name, "day", spec.tracked, latest_only=True)
+    state = F.struct(*[F.col(f"_r_{c}").alias(c) for c in spec.tracked]).alias("state")
+    return versions_from_days(days.join(found.select(spec.name, "day", state), [spec.name, "day"], "left"), spec, "day")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starling.functions import calendar_columns
 from starling.operators.history import incoming_members, scd2_init
-from starling.operators.joins import HALF_OPEN, point_in_time_join
+from starling.operators.joins import HALF_OPEN, point_in_time_join, resolve_versions
 from starling.schema import CUSTOMER, FACT_COLUMNS, PRODUCT, DimensionSpec
 
 
@@ -82,3 +82,20 @@ def star_schema(clean: DataFrame, previous: StarTables | None = None) -> StarTab
     products = scd2_merge(previous.products, incoming_members(clean, PRODUCT), PRODUCT)
     dates = merge_date_dimension(previous.dates, clean)
     return StarTables(customers, products, dates, fact_sales_latest(clean, customers, products))
+
+
+def flatten_sales(tables: StarTables) -> DataFrame:
+    """Every fact row with the customer, product and calendar attributes that applied on its order date.
+
+    A fact without a key keeps its row, with NULL attributes. Validity intervals of one member must not overlap.
+    """
+    flat = tables.facts.drop("Partition_Date")
+    for spec, dim in ((CUSTOMER, tables.customers), (PRODUCT, tables.products)):
+        out = (spec.name, *spec.tracked)
+        found = resolve_versions(tables.facts.where(F.col(spec.key).isNotNull()), dim, spec.key, "Date_Key", out)
+        attributes = found.select(spec.key, "Date_Key", *[F.col(f"_r_{c}").alias(c) for c in out])
+        flat = flat.join(attributes, [spec.key, "Date_Key"], "left")
+    calendar = ("Year", "Month", "Day", "Quarter", "Day_Of_Week", "Month_Name")
+    flat = flat.join(tables.dates.select("Date_Key", *calendar), "Date_Key", "left")
+    facts = [c for c in FACT_COLUMNS if c != "Partition_Date"]
+    return flat.select(*facts, *[c for s in (CUSTOMER, PRODUCT) for c in (s.name, *s.tracked)], *calendar)

@@ -130,7 +130,11 @@ def scd2_history_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incremental_load(
-    lines: DataFrame, where: StarLocations, customers: DataFrame | None = None, products: DataFrame | None = None
+    lines: DataFrame,
+    where: StarLocations,
+    customers: DataFrame | None = None,
+    products: DataFrame | None = None,
+    received: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Apply one batch of source lines to stored history and write the star tables under ``where``.
 
@@ -138,7 +142,9 @@ def incremental_load(
     ``where`` holds, from a rebuild or an earlier load, unless given; the batch's new order dates extend the date
     dimension; the batch's facts, keyed to the versions in force (greatest
     ``Valid_From`` where stored history overlaps), replace only the fact
-    partitions the batch touches. Returns the per-action merge counts.
+    partitions the batch touches. With ``received``, all lines so far including this batch,
+    those partitions get every clean sale of their dates instead, so earlier sales stay.
+    Returns the per-action merge counts.
     """
     spark = lines.sparkSession
     write_generation(cleanse.clean_sales(lines), where.clean)
@@ -161,7 +167,11 @@ def incremental_load(
 
     dates = table_scan(spark, where.dates, DATE_DIM_SCHEMA)
     write_generation(star.merge_date_dimension(dates, clean), where.dates)
-    facts = star.fact_sales_latest(clean, merged["customer"], merged["product"])
+    sales = clean
+    if received is not None:
+        touched = clean.select("Order_Date").distinct()
+        sales = cleanse.clean_sales(received).join(touched, "Order_Date", "left_semi")
+    facts = star.fact_sales_latest(sales, merged["customer"], merged["product"])
     stored = current_generation(spark, where.facts)
     if stored:
         overwrite_partitions(facts, stored, "Partition_Date")
