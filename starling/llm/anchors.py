@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from starling.llm.words import CHUNK_BYTES, prefix_sums, span_hashes
+from starling.llm.words import CHUNK_BYTES, mix, prefix_sums, span_hashes
 
 #: Bits that hold a position; the fingerprint's upper bits decide first, then the leftmost place.
 _PLACE = np.uint64(21)
@@ -50,7 +50,8 @@ def _anchors(data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]
     place = (_sliding_min(ranked, length - gram + 1) & np.uint64((1 << 21) - 1)).astype(np.int64)
     first = np.flatnonzero(np.diff(place, prepend=-1))
     last = np.append(first[1:], len(place)) - 1
-    return first, last, h[place[first]], span_hashes(sums, first, last + length)
+    # The smallest of many fingerprints is always low; mixed again, keys fill all key ranges evenly.
+    return first, last, mix(h[place[first]]), span_hashes(sums, first, last + length)
 
 
 assert CHUNK_BYTES <= 1 << 21

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starling.llm import blocks, bpe, counts, language_model, licenses, packing, quality, repeats, simhash, toxicity
+from starling.llm.anchors import anchors
 from starling.sources.workspace import new_work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -69,6 +70,13 @@ def test_repeated_passages_equal_brute_force(docs, texts, monkeypatch):
         assert sum(e - s for s, e in zip(row["removed_starts"], row["removed_ends"])) == sum(gone)
 
 
+def test_anchor_keys_fill_all_ranges_evenly():
+    data = np.random.default_rng(6).integers(0, 256, 200_000).astype(np.uint8)
+    key = anchors(data, 200, 100)[2]
+    share = np.bincount((key >> np.uint64(61)).astype(int), minlength=8) / len(key)
+    assert 0.09 < share.min() and share.max() < 0.16
+
+
 def test_simhash_groups_equal_brute_force(spark, docs, texts, monkeypatch):
     monkeypatch.setattr(simhash, "DENSE", 2)
     prints = []
