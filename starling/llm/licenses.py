@@ -1,15 +1,16 @@
 """License notices in texts: winnowed fingerprints find candidates, alignment confirms them.
 
 A template's three-word groups are fingerprinted and winnowed (of neighbouring fingerprints
-only the smallest is kept), and listed with their places in an inverted index. The same is
-done to a text; where both have a fingerprint, the template may start on that diagonal. A
-banded alignment of the words around it then tells how much of the template is there and
-which characters of the text it covers.
+only the smallest is kept), and listed with their places in an inverted index. Every group
+of a text is looked up there; where both have a fingerprint, the template may start on that
+diagonal. A banded alignment of the words around it then tells how much of the template is
+there and which characters of the text it covers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,9 @@ NOTICES = {
     "mit": "Released under the MIT License.",
 }
 GROUP_WORDS = 3
-#: Neighbouring fingerprints of which one is kept; equal stretches of two more words always share one.
+#: Neighbouring fingerprints of a template of which one is kept.
 WINNOW = 2
-#: Words by which a text may drift from the template and back.
+#: Words by which a text may drift from a short template and back.
 BAND = 8
 
 _PLAIN = np.array([b if chr(b).isalnum() or b > 127 else 0x20 for b in range(256)], dtype=np.uint8)[words.LOWER]
@@ -43,31 +44,80 @@ def _read(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return data, bounds, words.spans_of(_PLAIN[data], starts, ends), starts, ends
 
 
-def _winnow(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Kept fingerprints of word groups, and the word at which each begins."""
-    if len(h) < GROUP_WORDS:
-        return h[:0], np.zeros(0, dtype=np.int64)
-    groups = words.pair(words.pair(h[:-2], h[1:-1]), h[2:])
+def _groups(h: np.ndarray) -> np.ndarray:
+    """Fingerprint of the word group that begins at each word but the last two."""
+    return words.pair(words.pair(h[:-2], h[1:-1]), h[2:])
+
+
+def _winnow(h: np.ndarray) -> np.ndarray:
+    """The words at which a template's kept groups begin."""
+    groups = _groups(h)
     if len(groups) < WINNOW:
-        return groups, np.arange(len(groups))
-    at = np.unique(np.arange(len(groups) - 1) + (groups[1:] < groups[:-1]))
-    return groups[at], at
-
-
-def align(template: np.ndarray, text: np.ndarray, diagonal: int) -> tuple[int, int, int]:
-    """Most template words found in order within BAND of a diagonal, and the first and last place in the text."""
-    best: dict[int, tuple[int, int, int]] = {}
-    for i, word in enumerate(template.tolist()):
-        now: dict[int, tuple[int, int, int]] = {}
-        low = max(0, i + diagonal - BAND)
-        for j in range(low, min(len(text), i + diagonal + BAND + 1)):
-            ways = [best.get(j, (0, -1, -1)), now.get(j - 1, (0, -1, -1))]
-            if word == text[j]:
-                n, first, _ = best.get(j - 1, (0, -1, -1))
-                ways.append((n + 1, first if n else j, j))
-            now[j] = max(ways, key=lambda w: (w[0], w[1]))
-        best = now or best
-    return max(best.values(), default=(0, -1, -1))
+        return np.arange(len(groups))
+    return np.unique(np.arange(len(groups) - 1) + (groups[1:] < groups[:-1]))
+
+
+def align(template: np.ndarray, text: np.ndarray, diagonal: int, band: int) -> tuple[int, int, int]:
+    """Most template words found in order within ``band`` of a diagonal, and the first and last place in the text."""
+    # A state is one number: words found, then the first place (later is better), then the last one (earlier is better).
+    low_bits = np.int64((1 << 21) - 1)
+    state = np.zeros(len(text) + 1, dtype=np.int64)
+    for i, word in enumerate(template):
+        a, b = max(0, i + diagonal - band), min(len(text), i + diagonal + band + 1)
+        if a >= b:
+            continue
+        at = a + np.flatnonzero(text[a:b] == word)
+        before = state[at]
+        first = np.where(before > 0, before >> 21 & low_bits, at)
+        longer = ((before >> 42) + 1 << 42) | first << 21 | (low_bits - at)
+        state[at + 1] = np.maximum(state[at + 1], longer)
+        state[a : b + 1] = np.maximum.accumulate(state[a : b + 1])
+    best = int(state.max())
+    return (best >> 42, best >> 21 & int(low_bits), int(low_bits) - (best & int(low_bits))) if best else (0, -1, -1)
+
+
+class _Template:
+    """A notice's words, and how far and how often a copy has to follow them."""
+
+    def __init__(self, name: str, text: str, min_coverage: float):
+        self.name = name
+        self.words = _read(pa.array([text]))[2]
+        size = len(self.words)
+        self.least = min_coverage * size
+        #: Longer texts have room for more changes.
+        self.band = max(BAND, size // 50)
+        #: Diagonals so near belong to one copy, since two copies can't overlap that far.
+        self.near = min(self.band, max(size - 1, 0) // 2)
+        # Each missing word and each of ``band`` insertions spoils at most three groups, of which half are kept.
+        self.hits = max(1, int((self.least - 3 * (size - self.least + 1 + self.band)) / 2))
+
+    def find(self, h: np.ndarray, diagonal: int) -> tuple[int, int, int] | None:
+        """Matching words, first and last place of the copy near a diagonal of a text's words."""
+        reach = self.band + self.near
+        base = max(0, diagonal - reach)
+        part = h[base : max(0, diagonal + len(self.words) + reach)]
+        if np.isin(self.words, part).sum() < self.least:
+            return None
+        # A narrow band keeps to this copy where the next one is close; a wide one bridges insertions.
+        n, first, last = align(self.words, part, diagonal - base, 2 * self.near)
+        wide = align(self.words, part, diagonal - base, reach)
+        if n < self.least or (wide[0] > n and wide[1] <= last and wide[2] >= first):
+            n, first, last = wide
+        return (n, base + first, base + last) if n >= self.least else None
+
+    def diagonals(self, hits: np.ndarray) -> list[int]:
+        """One diagonal for every possible copy, given those of all groups found in a text."""
+        hits = np.sort(hits)
+        at, own = np.unique(hits, return_counts=True)
+        around = np.searchsorted(hits, at + self.band, "right") - np.searchsorted(hits, at - self.band)
+        at, own = at[around >= self.hits], own[around >= self.hits]
+        chosen: list[int] = []
+        covered: set[int] = set()
+        for d in at[np.argsort(-own, kind="stable")].tolist():
+            if d not in covered:
+                chosen.append(d)
+                covered.update(range(d - self.near, d + self.near + 1))
+        return chosen
 
 
 def scan_licenses(
@@ -81,32 +131,51 @@ def scan_licenses(
     the most matching words stays. Texts without any, NULL and empty ones have no row.
     ``templates`` go to every task, so they should be a catalogue of notices, not a corpus.
     """
-    names = sorted(templates)
-    prints = {n: _read(pa.array([templates[n]]))[2] for n in names}
-    index: dict[int, list[tuple[str, int]]] = {}
-    for n in names:
-        groups = _winnow(prints[n])
-        for h, at in zip(*(x.tolist() for x in groups)):
-            index.setdefault(h, []).append((n, at))
-    listed = np.array(sorted(index), dtype=np.uint64)
-
-    def of_text(h: np.ndarray) -> list[tuple[int, int, int, str]]:
-        """Matching words, first and last place, and template of every notice in a text's words."""
-        groups, places = _winnow(h)
-        hits = np.flatnonzero(np.isin(groups, listed))
-        tried = {(n, int(places[k]) - at) for k in hits for n, at in index[int(groups[k])]}
-        found = []
-        for name, diagonal in sorted(tried):
-            base = max(0, diagonal - BAND)
-            part = h[base : diagonal + len(prints[name]) + BAND + 1]
-            n, first, last = align(prints[name], part, diagonal - base)
-            if n >= min_coverage * len(prints[name]):
-                found.append((n, base + first, base + last, name))
-        kept: list[tuple[int, int, int, str]] = []
-        for one in sorted(found, key=lambda x: (-x[0], x[2] - x[1], x[1], x[3])):
-            if all(one[2] < k[1] or one[1] > k[2] for k in kept):
-                kept.append(one)
-        return sorted(kept, key=lambda x: x[1])
+    known = [_Template(n, templates[n], min_coverage) for n in sorted(templates)]
+    kept = [_winnow(t.words) for t in known]
+    group = np.concatenate([np.zeros(0, np.uint64), *(_groups(t.words)[at] for t, at in zip(known, kept))])
+    order = np.argsort(group, kind="stable")
+    #: The inverted index: sorted groups, and the template and place of each.
+    group = group[order]
+    owner = np.repeat(np.arange(len(known)), [len(at) for at in kept])[order]
+    place = np.concatenate([np.zeros(0, np.int64), *kept])[order]
+    size, least = np.array([len(t.words) for t in known]), np.array([t.least for t in known])
+    reach = np.array([t.band + t.near for t in known])
+
+    def candidates(h: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Text, template and diagonals of the groups that they share; text i has the words at[i]:at[i+1]."""
+        found = _groups(h)
+        low, high = np.searchsorted(group, found), np.searchsorted(group, found, "right")
+        k = np.flatnonzero(high > low)
+        text = np.searchsorted(at, k, "right") - 1
+        inside = k + GROUP_WORDS <= at[text + 1]
+        k, text = k[inside], text[inside]
+        times = high[k] - low[k]
+        listed = np.repeat(low[k] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        text, template = np.repeat(text, times), owner[listed]
+        diagonal = np.repeat(k, times) - at[text] - place[listed]
+        # A text that ends too early for a template holds no copy of it.
+        ends = np.minimum(np.diff(at)[text], diagonal + size[template] + reach[template])
+        room = ends - np.maximum(0, diagonal - reach[template]) >= least[template]
+        text, template, diagonal = text[room], template[room], diagonal[room]
+        order = np.lexsort((template, text))
+        text, template, diagonal = text[order], template[order], diagonal[order]
+        new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(template, prepend=-1) != 0))
+        for a, b in zip(new.tolist(), [*new[1:].tolist(), len(text)]):
+            yield int(text[a]), int(template[a]), diagonal[a:b]
+
+    def notices(h: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int, _Template]]:
+        """Text, matching words, first and last place, and template of every notice."""
+        for i, found in groupby(candidates(h, at), key=lambda c: c[0]):
+            own = h[at[i] : at[i + 1]]
+            copies = [(*c, known[t]) for _, t, hits in found for d in known[t].diagonals(hits) if (c := known[t].find(own, d))]
+            taken = np.zeros(len(own), dtype=bool)
+            stay = []
+            for n, first, last, t in sorted(copies, key=lambda c: (-c[0], len(c[3].words), c[2] - c[1], c[1], c[3].name)):
+                if not taken[first : last + 1].any():
+                    taken[first : last + 1] = True
+                    stay.append((i, n, first, last, t))
+            yield from sorted(stay, key=lambda c: c[2])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,13 +183,12 @@ def scan_licenses(
             for a, b in words.cuts(batch["text"]):
                 data, bounds, h, starts, ends = _read(batch["text"].slice(a, b - a))
                 at = words.per_text(starts, bounds)
-                for i in range(b - a):
-                    for n, first, last, name in of_text(h[at[i] : at[i + 1]]):
-                        s, e = starts[at[i] + first], ends[at[i] + last]
-                        before = int(((data[bounds[i] : s] & 0xC0) != 0x80).sum())
-                        size = int(((data[s:e] & 0xC0) != 0x80).sum())
-                        share = n / len(prints[name])
-                        rows.append((batch["doc_id"][a + i].as_py(), name, share, before, before + size))
+                for i, n, first, last, t in notices(h, at):
+                    s, e = starts[at[i] + first], ends[at[i] + last]
+                    before = int(((data[bounds[i] : s] & 0xC0) != 0x80).sum())
+                    length = int(((data[s:e] & 0xC0) != 0x80).sum())
+                    share = n / len(t.words)
+                    rows.append((batch["doc_id"][a + i].as_py(), t.name, share, before, before + length))
             if rows:
                 kinds = (pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64())
                 columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]

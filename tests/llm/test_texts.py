@@ -205,6 +205,19 @@ def test_license_notices_are_found_with_their_place(spark):
     assert rows[0][1][got[0]["start"] : got[0]["end"]] == notice.rstrip(".")
 
 
+def test_license_notices_are_found_anywhere_in_a_text(spark):
+    rng = np.random.default_rng(7)
+    rows, want = [], []
+    for name, notice in licenses.NOTICES.items():
+        for k in range(12):
+            before, after = (" ".join(f"w{x}" for x in rng.integers(100, 999, 6)) for _ in range(2))
+            text = [f"{notice} {after}", f"{before} {notice} {after}", f"{before} {notice}", f"{notice} {notice}"][k % 4]
+            want += [(len(rows), name, 1.0)] * text.count(notice)
+            rows.append((len(rows), text))
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["template"], r["coverage"]) for r in got) == want
+
+
 def test_empty_tables_give_no_rows(spark, empty):
     path = tokenizer("byte_bpe_50k.json")
     assert repeats.remove_repeats(empty).count() == 0
