@@ -4,11 +4,13 @@ A template's three-word groups are fingerprinted and winnowed (of neighbouring f
 only the smallest is kept), and listed with their places in an inverted index. Every group
 of a text is looked up there; where both have a fingerprint, the template may start on that
 diagonal. A banded alignment of the words around it then tells how much of the template is
-there and which characters of the text it covers.
+there and which characters of the text it covers. Digits are all alike up to there; at last
+the version that the text states has to be the template's.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from itertools import groupby
 
@@ -30,6 +32,8 @@ NOTICES = {
 GROUP_WORDS = 3
 #: Neighbouring fingerprints of a template of which one is kept.
 WINNOW = 2
+#: Most words of a short notice, in which the license's name has to be complete.
+SHORT_WORDS = 20
 #: Words by which a text may drift from a short template and back.
 BAND = 8
 
@@ -76,12 +80,30 @@ def align(template: np.ndarray, text: np.ndarray, diagonal: int, band: int) -> t
     return (best >> 42, best >> 21 & int(low_bits), int(low_bits) - (best & int(low_bits))) if best else (0, -1, -1)
 
 
+def _numbers(text: bytes) -> list[bytes]:
+    """Numbers of a text, with points inside but without zeros at the end: 3.0 is 3."""
+    return [re.sub(rb"(\.0+)+$", b"", x) for x in re.findall(rb"\d+(?:\.\d+)*", text)]
+
+
+def _version(text: bytes) -> bytes | None:
+    """The first version number that a notice states."""
+    found = re.search(rb"(?i)\bv(?:ersion|\.)?\s*\d+(?:\.\d+)*|\d+(?:\.\d+)+", text)
+    return _numbers(found[0])[0] if found else None
+
+
+def _marks(text: bytes) -> set[bytes]:
+    """Capitalised words within a sentence, which tell one license's short notice from another's."""
+    return {w.lower() for w in re.findall(rb"(?<=[^.\s][ -])[A-Z][A-Za-z]+", text)} - {b"license", b"version"}
+
+
 class _Template:
     """A notice's words, and how far and how often a copy has to follow them."""
 
     def __init__(self, name: str, text: str, min_coverage: float):
         self.name = name
         self.words = _read(pa.array([text]))[2]
+        self.version = _version(text.encode())
+        self.marks = _marks(text.encode()) if len(self.words) <= SHORT_WORDS else set()
         size = len(self.words)
         self.least = min_coverage * size
         #: Longer texts have room for more changes.
@@ -91,6 +113,11 @@ class _Template:
         # Each missing word and each of ``band`` insertions spoils at most three groups, of which half are kept.
         self.hits = max(1, int((self.least - 3 * (size - self.least + 1 + self.band)) / 2))
 
+    def names(self, copy: bytes) -> bool:
+        """Whether a copy states this template's version, and a short one its names."""
+        said = set(re.findall(rb"[a-z]+", copy.lower())) if self.marks else set()
+        return self.marks <= said and (self.version is None or self.version in _numbers(copy))
+
     def find(self, h: np.ndarray, diagonal: int) -> tuple[int, int, int] | None:
         """Matching words, first and last place of the copy near a diagonal of a text's words."""
         reach = self.band + self.near
@@ -127,7 +154,8 @@ def scan_licenses(
 
     One row per notice found: ``doc_id``, ``template`` (its name), ``coverage`` (share of the
     template's words present, at least ``min_coverage``), ``start`` and ``end`` (characters of
-    the text). A notice that occurs again is another row; of overlapping finds the one with
+    the text). The template's version number has to be there, and in a short notice the names
+    too. A notice that occurs again is another row; of overlapping finds the one with
     the most matching words stays. Texts without any, NULL and empty ones have no row.
     ``templates`` go to every task, so they should be a catalogue of notices, not a corpus.
     """
@@ -164,15 +192,24 @@ def scan_licenses(
         for a, b in zip(new.tolist(), [*new[1:].tolist(), len(text)]):
             yield int(text[a]), int(template[a]), diagonal[a:b]
 
-    def notices(h: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int, _Template]]:
+    def notices(
+        data: np.ndarray, h: np.ndarray, starts: np.ndarray, ends: np.ndarray, at: np.ndarray
+    ) -> Iterator[tuple[int, int, int, int, _Template]]:
         """Text, matching words, first and last place, and template of every notice."""
+
+        def named(t: _Template, first: int, last: int, end: int) -> bool:
+            # A number goes on behind a point: "version 2" isn't all of "version 2.1".
+            while last + 1 < end and starts[last + 1] == ends[last] + 1 and data[ends[last]] == ord("."):
+                last += 1
+            return t.names(data[starts[first] : ends[last]].tobytes())
+
         for i, found in groupby(candidates(h, at), key=lambda c: c[0]):
             own = h[at[i] : at[i + 1]]
             copies = [(*c, known[t]) for _, t, hits in found for d in known[t].diagonals(hits) if (c := known[t].find(own, d))]
             taken = np.zeros(len(own), dtype=bool)
             stay = []
             for n, first, last, t in sorted(copies, key=lambda c: (-c[0], len(c[3].words), c[2] - c[1], c[1], c[3].name)):
-                if not taken[first : last + 1].any():
+                if not taken[first : last + 1].any() and named(t, at[i] + first, at[i] + last, at[i + 1]):
                     taken[first : last + 1] = True
                     stay.append((i, n, first, last, t))
             yield from sorted(stay, key=lambda c: c[2])
@@ -183,7 +220,7 @@ def scan_licenses(
             for a, b in words.cuts(batch["text"]):
                 data, bounds, h, starts, ends = _read(batch["text"].slice(a, b - a))
                 at = words.per_text(starts, bounds)
-                for i, n, first, last, t in notices(h, at):
+                for i, n, first, last, t in notices(data, h, starts, ends, at):
                     s, e = starts[at[i] + first], ends[at[i] + last]
                     before = int(((data[bounds[i] : s] & 0xC0) != 0x80).sum())
                     length = int(((data[s:e] & 0xC0) != 0x80).sum())

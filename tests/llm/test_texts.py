@@ -218,6 +218,16 @@ def test_license_notices_are_found_anywhere_in_a_text(spark):
     assert sorted((r["doc_id"], r["template"], r["coverage"]) for r in got) == want
 
 
+def test_license_notices_of_other_versions_are_told_apart(spark):
+    known = {k: v for k, v in licenses.NOTICES.items() if k in ("gpl-3.0", "cc-by-nc-4.0", "mit", "apache-2.0")}
+    gpl = "This work is licensed under the GNU General Public License, version"
+    texts = [f"{gpl} 2.", f"{gpl} 3.1.", "Licensed under CC BY-NC 3.0.", "Released under the Blarg License."]
+    right = [f"{gpl} 3.0.", f"{gpl} 3. 25 files", "Licensed under CC BY-NC 4.0", "Licensed under the Apache License 2.0"]
+    docs = spark.createDataFrame(list(enumerate(texts + right)), "doc_id long, text string")
+    got = sorted((r["doc_id"], r["template"]) for r in licenses.scan_licenses(docs, known).collect())
+    assert got == [(4, "gpl-3.0"), (5, "gpl-3.0"), (6, "cc-by-nc-4.0"), (7, "apache-2.0")]
+
+
 def test_empty_tables_give_no_rows(spark, empty):
     path = tokenizer("byte_bpe_50k.json")
     assert repeats.remove_repeats(empty).count() == 0
