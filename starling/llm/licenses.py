@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
+from importlib import resources
 from itertools import groupby
 
 import numpy as np
@@ -25,10 +26,32 @@ from starling.llm.staging import id_and_text
 NOTICES = {
     "all-rights-reserved": "All rights reserved.",
     "apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0.",
-    "gpl-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    "bsd": "Released under the BSD License.",
     "mit": "Released under the MIT License.",
+    "mpl-2.0": "Licensed under the Mozilla Public License, version 2.0.",
 }
+NOTICES |= {
+    f"{name}-{version}": f"This work is licensed under the GNU {title}General Public License, version {version.removesuffix('.0')}."
+    for name, title, versions in (
+        ("gpl", "", ("1.0", "2.0", "3.0")),
+        ("lgpl", "Lesser ", ("2.1", "3.0")),
+        ("agpl", "Affero ", ("3.0",)),
+    )
+    for version in versions
+}
+NOTICES |= {
+    f"cc-{terms}-{version}": f"Licensed under CC {terms.upper()} {version}."
+    for terms in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
+    for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+}
+
+
+def catalogue() -> dict[str, str]:
+    """The short notices, and full texts (``-text``) and file headers (``-header``) of common licenses."""
+    files = (f for f in resources.files("starling.llm").joinpath("license_texts").iterdir() if f.name.endswith(".txt"))
+    return NOTICES | {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8") for f in files}
+
+
 GROUP_WORDS = 3
 #: Neighbouring fingerprints of a template of which one is kept.
 WINNOW = 2
@@ -148,7 +171,7 @@ class _Template:
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Mapping[str, str] = NOTICES, min_coverage: float = 0.8
+    docs: DataFrame, templates: Mapping[str, str] | None = None, min_coverage: float = 0.8
 ) -> DataFrame:
     """Where texts hold license notices.
 
@@ -157,8 +180,10 @@ def scan_licenses(
     the text). The template's version number has to be there, and in a short notice the names
     too. A notice that occurs again is another row; of overlapping finds the one with
     the most matching words stays. Texts without any, NULL and empty ones have no row.
-    ``templates`` go to every task, so they should be a catalogue of notices, not a corpus.
+    ``templates`` (by default :func:`catalogue`) go to every task, so they should be a catalogue
+    of notices, not a corpus.
     """
+    templates = catalogue() if templates is None else templates
     known = [_Template(n, templates[n], min_coverage) for n in sorted(templates)]
     kept = [_winnow(t.words) for t in known]
     group = np.concatenate([np.zeros(0, np.uint64), *(_groups(t.words)[at] for t, at in zip(known, kept))])

@@ -228,6 +228,15 @@ def test_license_notices_of_other_versions_are_told_apart(spark):
     assert got == [(4, "gpl-3.0"), (5, "gpl-3.0"), (6, "cc-by-nc-4.0"), (7, "apache-2.0")]
 
 
+def test_license_texts_and_headers_are_found(spark):
+    known = licenses.catalogue()
+    names = sorted(n for n in known if n.endswith(("-text", "-header")))
+    assert {"mit-text", "bsd-3-clause-text", "apache-2.0-header", "gpl-2.0-header", "lgpl-2.1-text", "mpl-2.0-header"} <= set(names)
+    rows = [(i, "# some code\n" + known[n].replace("\n", "\n# ") + "\nimport os") for i, n in enumerate(names)]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["template"], r["coverage"]) for r in got) == [(i, n, 1.0) for i, n in enumerate(names)]
+
+
 def test_empty_tables_give_no_rows(spark, empty):
     path = tokenizer("byte_bpe_50k.json")
     assert repeats.remove_repeats(empty).count() == 0
