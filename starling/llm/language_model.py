@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from starling.llm import blocks, words
 
 #: Most words that a state and the word after it hold together.
-ORDER = 2
+ORDER = 3
 #: Weight of the shorter context, in training occurrences.
 BACKOFF_WEIGHT = 300.0
 #: What every known word gives up for unknown ones, in training occurrences.
