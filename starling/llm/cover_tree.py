@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -185,34 +186,45 @@ def _pivots(vectors: DataFrame) -> np.ndarray:
     return unit[chosen]
 
 
+def _pivots_by_size(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """Pivots for the vectors of every length; one is enough where all of them fit into a block."""
+    size = F.size("v")
+    first = F.min_by("v", F.struct(F.xxhash64("vec_id"), "vec_id")).alias("v")
+    found = vectors.groupBy(size.alias("size")).agg(F.count("*").alias("n"), first).collect()
+    alone = {r["size"]: np.array([r["v"]]) / np.linalg.norm(r["v"]) for r in found}
+    return alone | {r["size"]: _pivots(vectors.where(size == r["size"])) for r in found if r["n"] > BLOCK_VECTORS}
+
+
 def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float = 0.95) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` of every embedding.
 
     ``n_links`` counts the other vectors with a cosine of ``min_cosine`` or more,
     ``component_id`` is the smallest id reachable over such links, and ``kept`` holds for
-    that one alone. Vectors that are NULL, zero, or have NULL or non-finite components, and
-    vectors of another size than most, link with nothing. Rows with the same id give one row
-    with all their links.
+    that one alone. Vectors that are NULL, zero, or have NULL or non-finite components link
+    with nothing, others only with vectors of their length. Rows with the same id give one
+    row with all their links.
     """
     spark = embeddings.sparkSession
     v = F.col("embedding").cast("array<double>")
     usable = (F.size(v) > 0) & F.forall(v, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
     ids = embeddings.select(F.col("vec_id").cast("long"))
     vectors = embeddings.select(F.col("vec_id").cast("long"), v.alias("v")).where(F.coalesce(usable, F.lit(False)) & F.col("vec_id").isNotNull())
-    common = vectors.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
     alone = ids.distinct().select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if common is None:
+    pivots = _pivots_by_size(vectors)
+    if not pivots:
         return alone
-    vectors = vectors.where(F.size("v") == common["n"])
-    pivots = _pivots(vectors)
+    #: Number of each length's first pivot; a pivot's vectors all have its length.
+    number = dict(zip(pivots, np.cumsum([0, *(len(p) for p in pivots.values())]).tolist()))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                rows = np.asarray(batch["v"].flatten()).reshape(batch.num_rows, -1)
-                near = (rows / np.linalg.norm(rows, axis=1, keepdims=True)) @ pivots.T
-                columns = [pa.array(near.argmax(axis=1).astype(np.int32)), pa.array(near.max(axis=1))]
-                yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=["vec_id", "v", "pivot", "near"])
+            sizes = pc.list_value_length(batch["v"])
+            for size in sizes.unique().to_pylist():
+                part = batch.filter(pc.equal(sizes, size))
+                rows = np.asarray(part["v"].flatten()).reshape(part.num_rows, size)
+                near = (rows / np.linalg.norm(rows, axis=1, keepdims=True)) @ pivots[size].T
+                columns = [pa.array((near.argmax(axis=1) + number[size]).astype(np.int32)), pa.array(near.max(axis=1))]
+                yield pa.RecordBatch.from_arrays([*part.columns, *columns], names=["vec_id", "v", "pivot", "near"])
 
     dealt = stage(vectors.mapInArrow(deal, "vec_id long, v array<double>, pivot int, near double"), "dealt-vectors")
     found = {r["pivot"]: r for r in dealt.groupBy("pivot").agg(F.count("*").alias("n"), F.min("near").alias("far")).collect()}
@@ -228,11 +240,14 @@ def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float = 0.95) -> D
     trees = dealt.withColumn("part", F.pmod(F.xxhash64("vec_id", F.lit(7)), parts)).groupBy("pivot", "part")
     trees = stage(trees.applyInArrow(tree, "pivot int, block string, tree binary"), "cover-trees")
 
-    # Blocks of two pivots meet unless the triangle inequality keeps all their vectors apart.
-    angle = np.arccos(np.clip(pivots @ pivots.T, -1, 1))
+    # Blocks of two pivots of one length meet unless the triangle inequality keeps all their vectors apart.
     spread = {p: np.arccos(np.clip(r["far"], -1, 1)) for p, r in found.items()}
     reach = np.arccos(min_cosine) + SLACK
-    meet = [(p, q) for p in found for q in found if angle[p, q] <= spread[p] + spread[q] + reach]
+    meet = []
+    for size, unit in pivots.items():
+        angle = np.arccos(np.clip(unit @ unit.T, -1, 1))
+        own = [(i, i + number[size]) for i in range(len(unit)) if i + number[size] in found]
+        meet += [(p, q) for i, p in own for j, q in own if angle[i, j] <= spread[p] + spread[q] + reach]
     names = trees.select("pivot", "block")
     pairs = (
         names.join(F.broadcast(spark.createDataFrame(meet, "pivot int, other int")), "pivot")

@@ -30,3 +30,11 @@ def test_links_equal_brute_force(spark, monkeypatch):
     assert [got[i]["component_id"] for i in range(len(v))] == label.tolist()
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(len(v), len(rows)))
     assert cover_tree.near_duplicate_vectors(table.where(F.lit(False))).count() == 0
+
+
+def test_vectors_of_every_length_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(cover_tree, "BLOCK_VECTORS", 4)
+    vectors = [[1.0, k, k * k] for k in range(0, 60, 10)] + [[1.0, 2.0], [2.0, 4.0], [1.0, 2.0, 0.0, 0.0], [-3.0], [-1.0]]
+    table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in cover_tree.near_duplicate_vectors(table).collect()}
+    assert [got[i] for i in range(6, 11)] == [(1, 6), (1, 6), (0, 8), (1, 9), (1, 9)]
