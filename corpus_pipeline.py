@@ -32,11 +32,17 @@ def keep_civil_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
+    """Keep one row of every near-duplicate group, that with the smallest id; ids may repeat or be missing."""
     short_batches(spark)
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"), shingle_words=4, max_bits=4)
-    spare = stage(groups.where("doc_id <> component_id").select("doc_id"), "near-duplicates")
-    return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
+    row = free_name(docs, "row")
+    # Written once, so that a row keeps its number however often it is read.
+    rows = stage(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    groups = groups.select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
+    first = rows.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(F.min(order).alias("first"))
+    kept = stage(first.select(F.col("first.row").alias(row)), "near-duplicates")
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from starling.llm import blocks, bpe, counts, language_model, licenses, packing, quality, repeats, simhash, toxicity
 from starling.llm.anchors import anchors
 from starling.sources.workspace import new_work_dir
@@ -92,6 +93,14 @@ def test_simhash_groups_equal_brute_force(spark, docs, texts, monkeypatch):
     assert [got[i]["component_id"] for i in range(len(prints))] == label
 
 
+def test_one_row_of_each_near_duplicate_group_stays_whatever_its_id(spark):
+    a, b, c, d = (" ".join(f"{x}{k}" for k in range(60)) for x in "abcd")
+    rows = [(1, a), (1, b), (0, a), (2, c), (2, c), (None, d), (None, d), (None, b)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert sorted((r["text"], r["doc_id"]) for r in got) == [(a, 0), (b, 1), (c, 2), (d, None)]
+
+
 @pytest.mark.parametrize("max_bits", [3, 4])
 def test_dense_and_thin_fingerprints_link_alike(spark, monkeypatch, max_bits):
     rng = np.random.default_rng(1)
@@ -109,19 +118,21 @@ def test_language_model_equals_brute_force(docs, texts, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 3000)
     tokens = [[*WORD.findall(lower(t or "")), None] for t in texts]
     learn = [i % 3 != 0 for i in range(len(texts))]
-    c, pairs, states = Counter(), Counter(), Counter()
+    c, pairs, triples, states = Counter(), Counter(), Counter(), Counter()
     for w, use in zip(tokens, learn):
         if use:
             c.update(w)
             pairs.update(zip(["^", *w], w))
+            triples.update(zip(["^", *w], w, w[1:]))
             states.update(["^", *w[:-1]])
     n, v, m = sum(c.values()), len(c), 5.0
     got = {r["doc_id"]: r for r in language_model.score_texts(docs, F.col("doc_id") % 3 != 0, backoff_weight=m).collect()}
     for i, w in enumerate(tokens):
         score = 0.0
-        for before, x in zip(["^", *w], w):
+        for two, before, x in zip([None, "^", *w], ["^", *w], w):
             single = (c[x] - 0.5 if c[x] else 0.5 * v) / n
-            score += math.log10(((pairs[before, x] if c[x] else 0) + m * single) / (states[before] + m))
+            double = ((pairs[before, x] if c[x] else 0) + m * single) / (states[before] + m)
+            score += math.log10(((triples[two, before, x] if c[x] else 0) + m * double) / (pairs[two, before] + m))
         base = sum(math.log10((c[x] + 0.5) / (n + 0.5 * (v + 1))) for x in w)
         assert got[i]["score"] == pytest.approx(score) and got[i]["base_score"] == pytest.approx(base)
         assert (got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == (len(w), sum(c[x] > 0 for x in w), n)
