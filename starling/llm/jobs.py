@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import bpe, counts, cover_tree, language_model, licenses, packing, quality, repeats, simhash, toxicity
+from starling.llm import (
+    bpe,
+    concatenation,
+    counts,
+    cover_tree,
+    filter_audit,
+    language_model,
+    licenses,
+    packing,
+    quality,
+    repeats,
+    simhash,
+    toxicity,
+)
 from starling.llm.staging import documents, id_and_text, id_fold
 from starling.sources.workspace import new_work_dir
 
@@ -102,3 +115,13 @@ def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding at a cosine of 0.95."""
     return cover_tree.near_duplicate_vectors(_table(spark, base_dir, "embeddings"), min_cosine=0.95)
+
+
+def filter_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five text filters remove from the documents of each language, in every order."""
+    return filter_audit.audit_filters(documents(spark, base_dir), _table(spark, base_dir, "labels"))
+
+
+def concatenated_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place of every piece of every document in full training sequences of 4096 tokens."""
+    return concatenation.concatenate_documents(documents(spark, base_dir), _vocabulary("word_bpe_49k.json"))
