@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.functions import parse_day_first_date
 from starling.operators import cleanse, history, star
 from starling.operators.deliveries import attach_deliveries
 from starling.operators.joins import CLOSED, HALF_OPEN, point_in_time_join as pit_join
@@ -15,7 +16,7 @@ from starling.plans import sql_text as _sql
 from starling.plans.cleansing import clean_sales, staged_clean_sales
 from starling.plans.star import StarLocations
 from starling.schema import CLEAN_SCHEMA, CUSTOMER, FACT_SCHEMA, PRODUCT, DimensionSpec
-from starling.sources.tables import current_generation, overwrite_partitions, table_scan, write_generation
+from starling.sources.tables import overwrite_partitions, table_scan, write_generation
 from starling.sources.workspace import new_work_dir
 
 log = logging.getLogger(__name__)
@@ -169,14 +170,12 @@ def incremental_load(
     write_generation(star.merge_date_dimension(dates, clean), where.dates)
     sales = clean
     if received is not None:
-        touched = clean.select("Order_Date").distinct()
-        sales = cleanse.clean_sales(received).join(touched, "Order_Date", "left_semi")
+        # Lines of other dates are left out before the costly search for repeated ones.
+        touched = clean.select(F.col("Order_Date").alias("_touched")).distinct()
+        same = parse_day_first_date("order_date") == F.col("_touched")
+        sales = cleanse.clean_sales(received.join(touched, same, "left_semi"))
     facts = star.fact_sales_latest(sales, merged["customer"], merged["product"])
-    stored = current_generation(spark, where.facts)
-    if stored:
-        overwrite_partitions(facts, stored, "Partition_Date")
-    else:
-        write_generation(facts.hint("rebalance", "Partition_Date"), where.facts, ("Partition_Date",))
+    overwrite_partitions(facts, where.facts, "Partition_Date")
     for label, summary in summaries.items():
         for row in summary.collect():
             log.info("%s merge: %s keys %s", label, row["action"], row["keys"])

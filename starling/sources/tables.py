@@ -6,17 +6,25 @@ highest number is current. Replacing a table deletes nothing that readers use: a
 new generation is written next to the old one, and one more pointer appears in a
 single rename after the write has committed. Plain Parquet folders (tables written by other
 tools) are read as they are.
+
+A table can also grow by loads. Each load has its own folder, and the pointer then lists the
+loads that make up the table, with the partitions that still count where a later load has
+replaced others. So appending to a table or replacing some of its partitions switches in the
+same way, and until then readers see the table as it was.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 POINTER = "_current"
 GENERATION_PREFIX = "_gen-"
+LOAD_COLUMN = "load"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -86,21 +94,92 @@ def get_text(spark: SparkSession, path: str) -> str | None:
 
 
 def current_generation(spark: SparkSession, location: str) -> str | None:
-    """Folder of the current generation of a managed table, or None."""
+    """Folder of the current generation of a managed table; None if it has none or consists of loads."""
     name = get_text(spark, f"{location.rstrip('/')}/{POINTER}")
-    return f"{location.rstrip('/')}/{name}" if name else None
+    return f"{location.rstrip('/')}/{name}" if name and not name.startswith("{") else None
 
 
-def table_scan(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+def table_scan(spark: SparkSession, location: str, schema: T.StructType, label: str | None = None) -> DataFrame:
     """Load a table with a fixed schema; an absent or empty table gives zero rows, not an error.
 
     Columns come back in schema order whatever the stored order. Partition
-    columns named in the schema keep their declared type.
+    columns named in the schema keep their declared type. With ``label``, only the rows
+    that the load of that name brought.
+    """
+    _, loads = _stored_loads(spark, location)
+    root, names = location.rstrip("/"), [f.name for f in schema.fields]
+    # Loads are partitions of the table's folder; what else it holds has no such partition and is read apart.
+    inside: dict[tuple[str, bool], list[str]] = {}
+    for load in loads:
+        if label is None or load["label"] == label:
+            folder = f"{root}/{load['folder']}".rstrip("/")
+            is_load = load["folder"].startswith(f"{LOAD_COLUMN}=")
+            paths = [folder] if load["partitions"] is None else [f"{folder}/{p}" for p in load["partitions"]]
+            inside.setdefault((root if is_load else folder, is_load), []).extend(paths)
+    frames = []
+    for (base, is_load), paths in inside.items():
+        if paths:
+            fields = [*schema.fields, *[T.StructField(LOAD_COLUMN, T.StringType())] * is_load]
+            reader = spark.read.schema(T.StructType(fields))
+            reader = reader if paths == [base] else reader.option("basePath", base)
+            frames.append(reader.parquet(*paths).select(*names))
+    return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], schema)
+
+
+def _children(spark: SparkSession, folder: str) -> list[str]:
+    """Partitions or data files in a folder, without loads and hidden files."""
+    fs, p = _fs(spark, folder)
+    names = [str(s.getPath().getName()) for s in fs.listStatus(p)]
+    return sorted(n for n in names if not n.startswith(("_", ".", f"{LOAD_COLUMN}=")))
+
+
+def _stored_loads(spark: SparkSession, location: str) -> tuple[int, list[dict]]:
+    """Number of the current pointer of a table, and the loads that make it up.
+
+    A load has a ``folder``, a ``label`` and its ``partitions`` that count, or None for all. A
+    generation or a plain folder counts as one load.
+    """
+    root = location.rstrip("/")
+    number = _latest(spark, f"{root}/{POINTER}")
+    text = _read_text(spark, f"{root}/{POINTER}-{number:010d}") if number else ""
+    if text and text.startswith("{"):
+        return number, json.loads(text)["loads"]
+    exists = path_exists(spark, f"{root}/{text}" if text else root)
+    return number, [{"folder": text or "", "label": "", "partitions": None}] if exists else []
+
+
+def load_labels(spark: SparkSession, location: str) -> list[str]:
+    """Labels of the loads that a table has received, oldest first."""
+    return [load["label"] for load in _stored_loads(spark, location)[1] if load["label"]]
+
+
+def add_load(df: DataFrame, location: str, by: str | None = None, label: str = "", replace: bool = False) -> bool:
+    """Add the rows of ``df`` to a table; with ``replace``, in place of the partitions that they fall into.
+
+    The rows are written to a folder of their own and count from the moment the pointer names
+    it. A load that fails before then, or a lost executor, changes nothing for readers. A load
+    whose ``label`` the table has already is not written again, so a failed job can be repeated;
+    False is returned then.
     """
-    target = current_generation(spark, location) or location
-    if not path_exists(spark, target):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(target).select(*[f.name for f in schema.fields])
+    spark, root = df.sparkSession, location.rstrip("/")
+    if label and label in load_labels(spark, root):
+        return False
+    folder = f"{LOAD_COLUMN}={uuid.uuid4().hex[:16]}"
+    writer = df.hint("rebalance", by).write.partitionBy(by) if by else df.write
+    writer.parquet(f"{root}/{folder}")
+    written = _children(spark, f"{root}/{folder}") if replace else None
+    while True:
+        number, loads = _stored_loads(spark, root)
+        if label and label in [load["label"] for load in loads]:
+            return False
+        for load in loads:
+            if load["partitions"] is None and (replace or not load["folder"]):
+                load["partitions"] = _children(spark, f"{root}/{load['folder']}")
+            if replace:
+                load["partitions"] = sorted(set(load["partitions"]) - set(written))
+        loads.append({"folder": folder, "label": label, "partitions": written})
+        if _write_new_text(spark, f"{root}/{POINTER}-{number + 1:010d}", json.dumps({"loads": loads})):
+            return True
 
 
 def write_generation(
@@ -168,15 +247,12 @@ def partitioned_write(df: DataFrame, path: str, by: str, mode: str = "errorifexi
     df.hint("rebalance", by).write.mode(mode).partitionBy(by).parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, by: str) -> None:
-    """Replace only the partitions present in ``df``; all other partitions of the table stay."""
-    (
-        df.hint("rebalance", by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(by)
-        .parquet(path)
-    )
+def overwrite_partitions(df: DataFrame, location: str, by: str, label: str = "") -> bool:
+    """Replace only the partitions present in ``df``; all others stay, and so does everything if the write fails.
+
+    The table must be read with :func:`table_scan` from then on. See :func:`add_load`.
+    """
+    return add_load(df, location, by, label, replace=True)
 
 
 def evolve_schema(existing: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -91,8 +91,56 @@ def test_overwrite_partitions_replaces_only_present_ones(spark):
     d1, d2 = datetime.date(2015, 1, 1), datetime.date(2015, 1, 2)
     tables.partitioned_write(spark.createDataFrame([("a", d1), ("b", d2), ("n", None)], schema), root, "p")
     tables.overwrite_partitions(spark.createDataFrame([("c", d2), ("c", d2)], schema), root, "p")
-    got = sorted((r["v"], r["p"] or datetime.date.min) for r in spark.read.schema(schema).parquet(root).collect())
-    assert got == sorted([("a", d1), ("c", d2), ("c", d2), ("n", datetime.date.min)])
+    fields = spark.createDataFrame([], schema).schema
+
+    def stored() -> list:
+        rows = tables.table_scan(spark, root, fields).collect()
+        return sorted((r["v"], r["p"] or datetime.date.min) for r in rows)
+
+    want = sorted([("a", d1), ("c", d2), ("c", d2), ("n", datetime.date.min)])
+    assert stored() == want
+    tables.overwrite_partitions(spark.createDataFrame([("m", None)], schema), root, "p")
+    assert stored() == sorted([("a", d1), ("c", d2), ("c", d2), ("m", datetime.date.min)])
+    tables.write_generation(spark.createDataFrame([("z", d1)], schema), root, ("p",))
+    tables.overwrite_partitions(spark.createDataFrame([("y", d2)], schema), root, "p")
+    assert stored() == [("y", d2), ("z", d1)]
+
+
+def test_a_failed_overwrite_leaves_every_old_row(spark, monkeypatch):
+    root = os.path.join(scratch(), "t")
+    rows = spark.range(20).selectExpr("cast(id as int) as v", "cast(id % 4 as int) as p")
+    tables.write_generation(rows, root, ("p",))
+
+    def stored() -> list[int]:
+        return sorted(r["v"] for r in tables.table_scan(spark, root, rows.schema).collect())
+
+    breaks = F.when(F.col("v") == 7, F.raise_error(F.lit("made-up failure"))).otherwise(F.col("v")).cast("int")
+    with pytest.raises(Exception, match="made-up failure"):
+        tables.overwrite_partitions(rows.where("p > 1").withColumn("v", breaks), root, "p")
+    assert stored() == list(range(20))
+    with monkeypatch.context() as broken:
+
+        def fail(*_args):
+            raise OSError("made-up failure")
+
+        broken.setattr(tables, "_write_new_text", fail)
+        with pytest.raises(OSError):
+            tables.overwrite_partitions(rows.where("v = 3"), root, "p")
+    assert stored() == list(range(20))
+    tables.overwrite_partitions(rows.where("v = 3"), root, "p")
+    assert stored() == [v for v in range(20) if v % 4 != 3 or v == 3]
+
+
+def test_labelled_loads_are_added_once_and_read_alone(spark):
+    root = os.path.join(scratch(), "t")
+    rows = spark.range(6).selectExpr("id", "id % 2 as p")
+    assert tables.add_load(rows.where("id < 4"), root, "p", "monday")
+    assert tables.add_load(rows.where("id > 2"), root, "p", "tuesday")
+    assert not tables.add_load(rows, root, "p", "monday")
+    assert tables.load_labels(spark, root) == ["monday", "tuesday"]
+    assert sorted(r["id"] for r in tables.table_scan(spark, root, rows.schema).collect()) == [0, 1, 2, 3, 3, 4, 5]
+    assert sorted(r["id"] for r in tables.table_scan(spark, root, rows.schema, "tuesday").collect()) == [3, 4, 5]
+    assert tables.table_scan(spark, root, rows.schema, "sunday").count() == 0
 
 
 def test_generation_switch_never_exposes_a_partial_table(spark):
