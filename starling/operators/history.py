@@ -69,14 +69,19 @@ def _same(left_prefix: str, right_prefix: str, cols: tuple[str, ...]) -> Column:
     return cond
 
 
-def current_by_key(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Per key, its current version: the open row with the greatest ``Valid_From``.
+def with_current(incoming: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Incoming members with their current version ``cur``: its Valid_From, tracked attributes and name, or NULL.
 
-    Ties go to the greatest attributes so the choice is deterministic. Returns
-    the key and a struct ``cur`` of Valid_From, tracked attributes and name.
+    It is the open version with the greatest ``Valid_From``. Among several, one with the
+    incoming attributes counts, else the one with the greatest attributes.
     """
-    fields = [F.col("Valid_From"), *[F.col(c) for c in spec.tracked], F.col(spec.name)]
-    return current_versions(dim).groupBy(spec.key).agg(F.max(F.struct(*fields)).alias("cur"))
+    prefix = "_open_"
+    stored = current_versions(dim).select(*[F.col(c).alias(prefix + c) for c in (spec.key, "Valid_From", *spec.tracked, spec.name)])
+    found = incoming.join(stored, F.col(spec.key) == F.col(prefix + spec.key), "left")
+    fields = [F.col(prefix + c).alias(c) for c in (*spec.tracked, spec.name)]
+    version = F.struct(F.col(f"{prefix}Valid_From").alias("Valid_From"), _same("", prefix, spec.tracked).alias("_same"), *fields)
+    best = F.max(F.when(F.col(prefix + spec.key).isNotNull(), version)).alias("cur")
+    return found.groupBy(*incoming.columns).agg(best)
 
 
 def classify_changes(dim: DataFrame, incoming: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -88,8 +93,7 @@ def classify_changes(dim: DataFrame, incoming: DataFrame, spec: DimensionSpec) -
     incoming date is earlier, so history is left alone.
     Output: the incoming columns, ``cur`` (struct or NULL) and ``action``.
     """
-    cur = current_by_key(dim, spec)
-    joined = incoming.join(cur, spec.key, "left")
+    joined = with_current(incoming, dim, spec)
     same = F.lit(True)
     for c in spec.tracked:
         same = same & F.col(c).eqNullSafe(F.col(f"cur.{c}"))
@@ -327,7 +331,8 @@ def replay_batches(dim: DataFrame, events: DataFrame, spec: DimensionSpec, batch
         return ", ".join(f"'{x}', {v}.{x}" for x in a)
 
     cur = "array_max(st.open)"
-    same = " AND ".join(f"({cur}.{x} <=> e.{x})" for x in a)
+    # Of several open versions with the greatest start, one with the incoming attributes is the current one.
+    same = f"exists(st.open, x -> x.f = {cur}.f AND " + " AND ".join(f"(x.{c} <=> e.{c})" for c in a) + ")"
     open0 = f"transform(filter(r, x -> x.u IS NULL), x -> named_struct('f', x.f, {attrs_of('x')}, 'n', x.n, 's', 0))"
     new_open = f"named_struct('f', e.d, {attrs_of('e')}, 'n', e.n, 's', 1)"
     closed_cur = f"named_struct('f', {cur}.f, {attrs_of(cur)}, 'n', {cur}.n, 's', {cur}.s, 'u', e.d)"

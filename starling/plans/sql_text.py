@@ -118,24 +118,17 @@ def incoming_cte(spec, cte: str = "incoming") -> str:
     )
 
 
-def current_cte(spec, stored: str, cte: str = "cur") -> str:
-    """Current version per key: open row with the greatest Valid_From, ties by greatest attributes and name."""
-    order = ", ".join(f"{q(c)} DESC" for c in ("Valid_From", *spec.tracked, spec.name))
-    return (
-        f"{cte} AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {q(spec.key)} ORDER BY {order}) AS rn "
-        f"FROM {stored} WHERE \"Valid_Until\" IS NULL) WHERE rn = 1)"
-    )
-
-
 def classified_cte(spec, stored: str, prefix: str = "") -> str:
     """``<prefix>classified``: incoming rows with the current version's columns (``c_*``) and the merge action."""
-    same = " AND ".join(f"(i.{q(c)} IS NOT DISTINCT FROM c.{q(c)})" for c in spec.tracked)
+    same = "(" + " AND ".join(f"(i.{q(c)} IS NOT DISTINCT FROM c.{q(c)})" for c in spec.tracked) + ")"
     cur_cols = ", ".join(f"c.{q(c)} AS {q('c_' + c)}" for c in ("Valid_From", *spec.tracked, spec.name))
+    greatest = ", ".join(f"c.{q(c)} DESC NULLS LAST" for c in (*spec.tracked, spec.name))
     return (
-        f"{current_cte(spec, stored, prefix + 'cur')}, {prefix}classified AS (SELECT i.*, {cur_cols}, "
-        f"CASE WHEN c.{q(spec.key)} IS NULL THEN 'new' "
+        f"{prefix}classified AS (SELECT i.*, {cur_cols}, CASE WHEN c.{q(spec.key)} IS NULL THEN 'new' "
         f"WHEN {same} THEN 'unchanged' WHEN i.\"Order_Date\" >= c.\"Valid_From\" THEN 'changed' ELSE 'late' END AS action "
-        f"FROM {prefix}incoming i LEFT JOIN {prefix}cur c ON i.{q(spec.key)} = c.{q(spec.key)})"
+        f"FROM {prefix}incoming i LEFT JOIN (SELECT * FROM {stored} WHERE \"Valid_Until\" IS NULL) c "
+        f"ON i.{q(spec.key)} = c.{q(spec.key)} QUALIFY row_number() OVER (PARTITION BY i.{q(spec.key)} "
+        f"ORDER BY c.\"Valid_From\" DESC NULLS LAST, {same} DESC, {greatest}) = 1)"
     )
 
 

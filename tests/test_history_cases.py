@@ -38,6 +38,15 @@ def versions(df):
 START = [("K", "Sydney", D(2015, 1, 10), None)]
 
 
+def test_of_equally_old_open_versions_the_incoming_one_is_current(spark):
+    since = D(2015, 1, 1)
+    stored = dim(spark, [("K", "Sydney", since, None), ("K", "Perth", since, None), ("K", "Zeehan", D(2014, 1, 1), None)])
+    same = history.classify_changes(stored, incoming(spark, [("K", "Perth", D(2016, 1, 1))]), SPEC)
+    assert [r["action"] for r in same.collect()] == ["unchanged"]
+    merged = history.scd2_merge(stored, incoming(spark, [("K", "Hobart", D(2016, 1, 1))]), SPEC)
+    assert [v[1] for v in versions(merged) if v[3]] == ["Sydney"]
+
+
 @pytest.mark.parametrize(
     "batch, action, expected",
     [

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starling.schema import BRONZE_SCHEMA, CUSTOMER, FACT_SCHEMA, SOURCE_COLUMNS, SOURCE_HEADERS
 from starling.sources import tables
 from starling.sources.csv_extracts import csv_scan, list_extracts
+from starling.streaming.ingest import ingest_new_files, read_bronze
 
 
 def scratch() -> str:
@@ -61,6 +62,35 @@ def test_values_keep_spaces_case_and_letters(spark):
     assert r["customer_name"] == "  ZOË  O'Neil " and r["state"] == "kra" and r["address"] == "12 Main St,Upwell"
 
 
+def test_any_file_and_folder_name(spark):
+    work = scratch()
+    folder = os.path.join(work, "sales 100% [new]")
+    row = [values({})[h] for h in SOURCE_HEADERS]
+    names = ["a b.csv", "a+b%20c.csv", "é.csv", "x[1]{2}.csv", "plain.csv"]
+    for name in names:
+        write_csv(folder, name, list(SOURCE_HEADERS), [row])
+    paths = list_extracts(spark, folder)
+    assert len(paths) == len(names) and csv_scan(spark, paths).count() == len(names)
+    ingest_new_files(spark, folder, f"{work}/bronze", f"{work}/checkpoint", 2)
+    assert read_bronze(spark, f"{work}/bronze").count() == len(names)
+
+
+def test_empty_files_and_empty_first_lines(spark):
+    folder = os.path.join(scratch(), "landing")
+    row = values({})
+    write_csv(folder, "b.csv", list(SOURCE_HEADERS), [[row[h] for h in SOURCE_HEADERS]])
+    with open(os.path.join(folder, "b.csv"), encoding="utf-8") as lines:
+        text = lines.read()
+    os.rename(os.path.join(folder, "b.csv"), os.path.join(folder, "kept.txt"))
+    with open(os.path.join(folder, "empty.csv"), "w", encoding="utf-8"):
+        pass
+    got = csv_scan(spark, list_extracts(spark, folder))
+    assert got.count() == 0 and got.columns == list(SOURCE_COLUMNS)
+    with open(os.path.join(folder, "late header.csv"), "w", encoding="utf-8") as out:
+        out.write("\n\n" + text)
+    assert [list(r) for r in csv_scan(spark, list_extracts(spark, folder)).collect()] == [[row[h] for h in SOURCE_HEADERS]]
+
+
 def test_no_files_give_no_rows(spark):
     df = csv_scan(spark, list_extracts(spark, os.path.join(scratch(), "absent")))
     assert df.count() == 0 and df.columns == list(SOURCE_COLUMNS)
