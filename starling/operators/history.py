@@ -290,87 +290,83 @@ def _attr_fields(spec: DimensionSpec) -> list[str]:
     return [f"a{i}" for i in range(len(spec.tracked))]
 
 
-def replay_batches(dim: DataFrame, events: DataFrame, spec: DimensionSpec, batch_order: str) -> DataFrame:
-    """Apply batches one after another to stored history, as repeated :func:`scd2_merge` calls would.
-
-    Merges of different members never interact, so the replay runs per
-    member in one pass: the member's stored versions and its batch events
-    (sorted by ``batch_order``) meet in one row, a JVM-side ``aggregate`` folds
-    the events over a state of open and closed versions, and one ``explode``
-    emits the member's final versions. Per batch the rule is that of
-    ``scd2_merge``: the current version is the open one with the greatest
-    ``Valid_From``; equal tracked values change nothing; a change dated on or
-    after it closes it and opens a new version; an earlier change is late.
-    """
-    a = _attr_fields(spec)
+def _version_type(spec: DimensionSpec, closed: bool = False) -> str:
+    attributes = ", ".join(f"{x}: string" for x in _attr_fields(spec))
+    return f"struct<f: date, {attributes}, n: string, m: bigint{', u: date' if closed else ''}>"
 
-    def attrs_from(cols):
-        return [F.col(c).alias(x) for c, x in zip(cols, a)]
 
-    ev = events.groupBy(spec.key).agg(
-        F.array_sort(
-            F.collect_list(
-                F.struct(F.col(batch_order).alias("o"), F.col(spec.date).alias("d"), *attrs_from(spec.tracked), F.col(spec.name).alias("n"))
-            )
-        ).alias("_ev")
-    )
-    rows = dim.groupBy(spec.key).agg(
-        F.collect_list(
-            F.struct(F.col("Valid_From").alias("f"), *attrs_from(spec.tracked), F.col(spec.name).alias("n"), F.col("Valid_Until").alias("u"))
-        ).alias("_rows")
+def open_state(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Per member, its ``open`` versions as structs, equal ones once with their number: what a replay starts from."""
+    columns = ("Valid_From", *spec.tracked, spec.name)
+    names = ("f", *_attr_fields(spec), "n")
+    distinct = current_versions(dim).groupBy(spec.key, *columns).agg(F.count("*").alias("m"))
+    version = F.struct(*[F.col(c).alias(x) for c, x in zip(columns, names)], "m")
+    return distinct.groupBy(spec.key).agg(F.collect_list(version).alias("open"))
+
+
+def fold_batches(state: DataFrame, events: DataFrame, spec: DimensionSpec, batch_order: str) -> DataFrame:
+    """Apply the batches of each member one after another, as repeated :func:`scd2_merge` calls would.
+
+    ``state`` is that of :func:`open_state`, ``events`` has the chosen row of each member and
+    batch (see :func:`batch_events`) with a flag ``more``. Merges of different members never
+    interact and closed versions never change, so all that is needed of a member is its open
+    versions. Returns per member the ``open`` versions afterwards, those ``closed`` on the way,
+    the merge action of every batch in ``actions`` and whether any event has ``more``. The events
+    of one member meet in one row, so callers bound their number.
+    """
+    a = _attr_fields(spec)
+    event = F.struct(
+        F.col(batch_order).alias("o"),
+        F.col(spec.date).alias("d"),
+        *[F.col(c).alias(x) for c, x in zip(spec.tracked, a)],
+        F.col(spec.name).alias("n"),
     )
-    joined = rows.join(ev, spec.key, "full_outer")
+    gathered = events.groupBy(spec.key).agg(F.array_sort(F.collect_list(event)).alias("events"), F.max("more").alias("more"))
+    order_type = events.schema[batch_order].dataType.simpleString()
+    nothing = f"cast(array() AS array<{_version_type(spec)}>)"
 
-    attr_types = ", ".join(f"{x}: string" for x in a)
-    row_type = f"array<struct<f: date, {attr_types}, n: string, u: date>>"
-    open_type = f"array<struct<f: date, {attr_types}, n: string, s: int>>"
-    closed_type = f"array<struct<f: date, {attr_types}, n: string, s: int, u: date>>"
-    ev_type = f"array<struct<o: {events.schema[batch_order].dataType.simpleString()}, d: date, {attr_types}, n: string>>"
+    def version(source: str, start: str, copies: str, end: str = "") -> str:
+        attributes = ", ".join(f"'{x}', {source}.{x}" for x in a)
+        return f"named_struct('f', {start}, {attributes}, 'n', {source}.n, 'm', {copies}{end})"
 
-    def attrs_of(v: str) -> str:
-        return ", ".join(f"'{x}', {v}.{x}" for x in a)
+    def after(action: str, still_open: str = "st.open", closed: str = "st.closed") -> str:
+        did = f"array_append(st.actions, named_struct('o', e.o, 'action', '{action}'))"
+        return f"named_struct('open', {still_open}, 'closed', {closed}, 'actions', {did})"
 
-    cur = "array_max(st.open)"
+    current = "array_max(st.open)"
     # Of several open versions with the greatest start, one with the incoming attributes is the current one.
-    same = f"exists(st.open, x -> x.f = {cur}.f AND " + " AND ".join(f"(x.{c} <=> e.{c})" for c in a) + ")"
-    open0 = f"transform(filter(r, x -> x.u IS NULL), x -> named_struct('f', x.f, {attrs_of('x')}, 'n', x.n, 's', 0))"
-    new_open = f"named_struct('f', e.d, {attrs_of('e')}, 'n', e.n, 's', 1)"
-    closed_cur = f"named_struct('f', {cur}.f, {attrs_of(cur)}, 'n', {cur}.n, 's', {cur}.s, 'u', e.d)"
+    same = f"exists(st.open, x -> x.f = {current}.f AND " + " AND ".join(f"(x.{c} <=> e.{c})" for c in a) + ")"
+    opened = version("e", "e.d", "1L")
+    closed = version(current, f"{current}.f", f"{current}.m", ", 'u', e.d")
+    changed = after(
+        "changed", f"array_append(array_remove(st.open, {current}), {opened})", f"array_append(st.closed, {closed})"
+    )
     fold = f"""
     aggregate(
-      ev,
-      named_struct('open', cast({open0} AS {open_type}), 'closed', cast(array() AS {closed_type})),
+      coalesce(events, array()),
+      named_struct(
+        'open', coalesce(open, {nothing}),
+        'closed', cast(array() AS array<{_version_type(spec, True)}>),
+        'actions', cast(array() AS array<struct<o: {order_type}, action: string>>)),
       (st, e) -> CASE
-        WHEN size(st.open) = 0 THEN named_struct('open', array({new_open}), 'closed', st.closed)
-        WHEN {same} THEN st
-        WHEN e.d >= {cur}.f THEN named_struct(
-          'open', array_append(array_remove(st.open, {cur}), {new_open}),
-          'closed', array_append(st.closed, {closed_cur}))
-        ELSE st
+        WHEN size(st.open) = 0 THEN {after("new", f"array({opened})")}
+        WHEN {same} THEN {after("unchanged")}
+        WHEN e.d >= {current}.f THEN {changed}
+        ELSE {after("late")}
       END)
     """
-    match = " AND ".join(["c.s = 0", "c.f = x.f", "c.n <=> x.n", *[f"c.{i} <=> x.{i}" for i in a]])
-    stored_out = (
-        f"transform(r, x -> named_struct('f', x.f, {attrs_of('x')}, 'n', x.n, "
-        f"'u', CASE WHEN x.u IS NULL THEN get(filter(st.closed, c -> {match}), 0).u ELSE x.u END))"
-    )
-    opened_out = f"transform(filter(st.open, x -> x.s = 1), x -> named_struct('f', x.f, {attrs_of('x')}, 'n', x.n, 'u', CAST(NULL AS DATE)))"
-    closed_out = f"transform(filter(st.closed, x -> x.s = 1), x -> named_struct('f', x.f, {attrs_of('x')}, 'n', x.n, 'u', x.u))"
-    state = joined.select(
-        spec.key,
-        F.coalesce(F.col("_rows"), F.expr(f"cast(array() AS {row_type})")).alias("r"),
-        F.coalesce(F.col("_ev"), F.expr(f"cast(array() AS {ev_type})")).alias("ev"),
-    ).select(spec.key, "r", F.expr(fold).alias("st"))
-    versions = state.select(
-        spec.key, F.explode(F.expr(f"concat({stored_out}, {opened_out}, {closed_out})")).alias("_v")
-    )
-    return versions.select(
-        spec.key,
-        F.col("_v.n").alias(spec.name),
-        *[F.col(f"_v.{x}").alias(c) for c, x in zip(spec.tracked, a)],
-        F.col("_v.f").alias("Valid_From"),
-        F.col("_v.u").alias("Valid_Until"),
-    )
+    joined = state.join(gathered, spec.key, "full_outer")
+    folded = joined.select(spec.key, F.coalesce("more", F.lit(False)).alias("more"), F.expr(fold).alias("st"))
+    return folded.select(spec.key, "more", "st.*")
+
+
+def folded_versions(folded: DataFrame, spec: DimensionSpec, versions: str) -> DataFrame:
+    """Dimension rows of the ``open`` or ``closed`` versions of :func:`fold_batches`."""
+    each = folded.select(spec.key, F.explode(versions).alias("v")).select(spec.key, "v.*")
+    copies = each.select("*", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("m"))))
+    end = F.col("u") if versions == "closed" else F.lit(None).cast("date")
+    tracked = [F.col(x).alias(c) for c, x in zip(spec.tracked, _attr_fields(spec))]
+    return copies.select(spec.key, F.col("n").alias(spec.name), *tracked, F.col("f").alias("Valid_From"), end.alias("Valid_Until"))
 
 
 def versions_from_days(states: DataFrame, spec: DimensionSpec, day: str) -> DataFrame:

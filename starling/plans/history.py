@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.functions import parse_day_first_date
@@ -16,12 +16,14 @@ from starling.plans import sql_text as _sql
 from starling.plans.cleansing import clean_sales, staged_clean_sales
 from starling.plans.star import StarLocations
 from starling.schema import CLEAN_SCHEMA, CUSTOMER, FACT_SCHEMA, PRODUCT, DimensionSpec
-from starling.sources.tables import overwrite_partitions, table_scan, write_generation
+from starling.sources.tables import add_load, overwrite_partitions, table_scan, write_generation
 from starling.sources.workspace import new_work_dir
 
 log = logging.getLogger(__name__)
 
 DEFAULT_AS_OF = "2016-06-30"
+#: Batches of one member that a replay applies in one step.
+EVENTS_AT_ONCE = 500
 
 
 def _stored(spark: SparkSession, base_dir: str, spec: DimensionSpec) -> DataFrame:
@@ -270,39 +272,78 @@ def types_in_force(facts: DataFrame, customers: DataFrame) -> DataFrame:
     return facts.join(resolved, ["Customer_Key", "Date_Key"], "left")
 
 
-def replay_deliveries(lines: DataFrame, landing: DataFrame, stored: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Stored history after applying each delivery, in arrival order, as its own batch.
+def replay_batches(
+    stored: DataFrame, events: DataFrame, spec: DimensionSpec, batch_order: str, at_once: int = EVENTS_AT_ONCE
+) -> tuple[DataFrame, DataFrame]:
+    """Stored history after applying batches one after another, and the merge action of each member and batch.
+
+    ``events`` has the chosen row of every member and batch (:func:`history.batch_events`). All
+    members advance by up to ``at_once`` batches at a time; only those with further batches go on
+    to the next step, with nothing but their open versions. So no row grows with the number of
+    batches, and a member that is in all of them delays no other.
+    """
+    spark, root = stored.sparkSession, new_work_dir(stored.sparkSession, f"replay-{spec.label}")
+    by_member = Window.partitionBy(spec.key).orderBy(batch_order)
+    numbered = events.select(
+        "*",
+        F.floor((F.row_number().over(by_member) - 1) / at_once).cast("int").alias("step"),
+        F.lead(spec.key, at_once).over(by_member).isNotNull().alias("more"),
+    )
+    write_generation(numbered, f"{root}/events", ("step",))
+    numbered = table_scan(spark, f"{root}/events", numbered.schema)
+    add_load(stored.where(F.col("Valid_Until").isNotNull()).select(*spec.columns), f"{root}/versions")
+    state = history.open_state(stored, spec)
+    for step in range((numbered.agg(F.max("step")).first()[0] or 0) + 1):
+        folded = history.fold_batches(state, numbered.where(F.col("step") == step), spec, batch_order)
+        write_generation(folded, f"{root}/step-{step}")
+        folded = table_scan(spark, f"{root}/step-{step}", folded.schema)
+        done = history.folded_versions(folded.where(~F.col("more")), spec, "open")
+        add_load(done.unionByName(history.folded_versions(folded, spec, "closed")), f"{root}/versions")
+        actions = folded.select(spec.key, F.explode("actions").alias("_did"))
+        actions = actions.select(spec.key, F.col("_did.o").alias(batch_order), F.col("_did.action").alias("action"))
+        add_load(actions, f"{root}/actions")
+        state = folded.where("more").select(spec.key, "open")
+    return table_scan(spark, f"{root}/versions", spec.schema), table_scan(spark, f"{root}/actions", actions.schema)
+
+
+def replay_deliveries(
+    lines: DataFrame, landing: DataFrame, stored: DataFrame, spec: DimensionSpec, at_once: int = EVENTS_AT_ONCE
+) -> tuple[DataFrame, DataFrame]:
+    """Stored history after applying each delivery, in arrival order, as its own batch, and what each did.
 
     Each delivery's lines are cleansed on their own (validated and filled;
-    exact repeats cannot change a delivery's earliest row per name), the
-    chosen row per (delivery, name) is found with one keyed aggregate, and the
-    per-member fold of :func:`history.replay_batches` applies them in order.
+    exact repeats cannot change a delivery's earliest row per name), and the
+    chosen row per (delivery, name) is found with one keyed aggregate. See :func:`replay_batches`.
     """
     order = landing.select("delivery_id", F.struct("delivered_at", "delivery_id").alias("_order"))
     typed = cleanse.apply_types(lines, keep=("delivery_id",))
     clean = attach_deliveries(cleanse.fill_unknown(cleanse.quality_filter(typed)), order, "inner")
-    events = history.batch_events(clean, spec, "_order")
-    return history.replay_batches(stored, events, spec, "_order")
+    return replay_batches(stored, history.batch_events(clean, spec, "_order"), spec, "_order", at_once)
+
+
+def _replayed(spark: SparkSession, base_dir: str, spec: DimensionSpec) -> tuple[DataFrame, DataFrame]:
+    lines, landing = inputs.order_lines(spark, base_dir), inputs.landing_files(spark, base_dir)
+    return replay_deliveries(lines, landing, _stored(spark, base_dir, spec), spec)
 
 
 def scd2_product_replay_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored product history after every delivery is merged in arrival order, each as its own batch."""
-    return replay_deliveries(
-        inputs.order_lines(spark, base_dir),
-        inputs.landing_files(spark, base_dir),
-        _stored(spark, base_dir, PRODUCT),
-        PRODUCT,
-    )
+    return _replayed(spark, base_dir, PRODUCT)[0]
 
 
 def scd2_replay_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored customer history after every delivery is merged in arrival order, each as its own batch."""
-    return replay_deliveries(
-        inputs.order_lines(spark, base_dir),
-        inputs.landing_files(spark, base_dir),
-        _stored(spark, base_dir, CUSTOMER),
-        CUSTOMER,
+    return _replayed(spark, base_dir, CUSTOMER)[0]
+
+
+def scd2_product_replay_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per delivery, how many product keys were new, unchanged, changed or late when it was merged in its turn."""
+    actions = _replayed(spark, base_dir, PRODUCT)[1]
+    counts = actions.groupBy(F.col("_order.delivery_id").alias("delivery_id")).agg(
+        *[F.count_if(F.col("action") == a).alias(f"{a}_keys") for a in history.ACTIONS]
     )
+    deliveries = inputs.landing_files(spark, base_dir).select("delivery_id")
+    return deliveries.join(counts, "delivery_id", "left").na.fill(0, [f"{a}_keys" for a in history.ACTIONS])
 
 
 # Reference SQL (DuckDB) stating what the history jobs return.

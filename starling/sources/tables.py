@@ -20,6 +20,7 @@ import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 POINTER = "_current"
@@ -305,10 +306,10 @@ def compact_table(
 ) -> str:
     """Rewrite a table into few large files as a new generation at ``destination``.
 
-    Rows of one partition value are brought to one writer and split into files
-    of at most ``rows_per_file`` rows, so a partition holds ceil(rows /
-    rows_per_file) files; an unpartitioned table is spread evenly over
-    ceil(rows / rows_per_file) writers. The source is only read, so it stays
+    A partition value gets as many writers, and so files, as ``rows_per_file`` rows fit into its
+    rows, rounded up, so a very large one is written by several tasks. Rows are dealt at random,
+    which may make a file up to a fifth larger. An unpartitioned table is spread evenly
+    over writers in the same way. The source is only read, so it stays
     readable and unchanged while the copy is written, and the copy becomes
     current only after its row count matches the source's. Returns the new
     generation folder.
@@ -316,7 +317,13 @@ def compact_table(
     df = table_scan(spark, source, schema)
     before = df.count()
     if partition_by:
-        folder = write_generation(df.repartition(partition_by), destination, (partition_by,), rows_per_file, switch=False)
+        large = df.groupBy(F.col(partition_by).alias("_value")).agg(F.ceil(F.count("*") / rows_per_file).alias("_writers"))
+        dealt = df.withColumn("_row", F.monotonically_increasing_id()).join(
+            large.where("_writers > 1"), F.col(partition_by).eqNullSafe(F.col("_value")), "left"
+        )
+        writer = F.pmod(F.xxhash64("_row"), F.coalesce("_writers", F.lit(1)))
+        spread = dealt.repartition(partition_by, writer).select(*df.columns)
+        folder = write_generation(spread, destination, (partition_by,), rows_per_file + rows_per_file // 5, switch=False)
     else:
         files = max(1, -(-before // rows_per_file))
         folder = write_generation(df.repartition(files), destination, (), rows_per_file, switch=False)

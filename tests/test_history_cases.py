@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starling.functions import member_key
 from starling.operators import history
 from starling.operators.joins import CLOSED, HALF_OPEN, point_in_time_join
+from starling.plans.history import replay_batches
 from starling.schema import DimensionSpec
 
 # A one-attribute dimension keeps the cases readable.
@@ -223,8 +224,14 @@ def test_replay_matches_sequential_merges(spark):
     for i, b in enumerate(batches):
         part = incoming(spark, b).withColumn("_order", F.lit(i))
         events = part if events is None else events.unionByName(part)
-    replayed = history.replay_batches(stored, events, SPEC, "_order")
-    assert versions(replayed) == versions(current)
+    for at_once in (1, 3, 500):
+        replayed, actions = replay_batches(stored, events, SPEC, "_order", at_once)
+        assert versions(replayed) == versions(current)
+        done = actions.groupBy("_order", "action").count().collect()
+        assert sorted(map(tuple, done)) == [
+            (0, "changed", 1), (0, "new", 1), (1, "late", 1), (1, "unchanged", 1),
+            (2, "changed", 1), (2, "unchanged", 1), (3, "changed", 1), (3, "late", 1),
+        ]
 
 
 def test_star_schema_first_load_then_incremental(spark):

@@ -11,15 +11,22 @@ from starling.plans import inputs
 from starling.schema import CUSTOMER, PRODUCT
 
 
+def summary(dim, incoming, spec):
+    """Keys per merge action, in the order new, unchanged, changed, late."""
+    rows = history.scd2_summary(history.classify_changes(dim, incoming, spec)).collect()
+    return sorted(rows, key=lambda r: history.ACTIONS.index(r["action"]))
+
+
 def sequential(spark, base, spec, stored):
     lines = inputs.order_lines(spark, base)
     order = [r[0] for r in inputs.landing_files(spark, base).orderBy("delivered_at", "delivery_id").select("delivery_id").collect()]
-    current = stored
+    current, counts = stored, []
     for d in order:
         incoming = history.incoming_members(cleanse.clean_sales(lines.filter(F.col("delivery_id") == d)), spec)
+        counts.append((d, *[r["keys"] for r in summary(current, incoming, spec)]))
         merged = history.scd2_merge(current, incoming, spec)
         current = spark.createDataFrame(merged.collect(), spec.schema)
-    return current
+    return current, counts
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
@@ -27,7 +34,10 @@ def sequential(spark, base, spec, stored):
 def test_replay_equals_one_merge_per_delivery(spark, request, folder, spec):
     base = request.getfixturevalue(folder)
     stored = (inputs.customer_versions if spec is CUSTOMER else inputs.product_versions)(spark, base).select(*spec.columns)
-    replayed = history_jobs.replay_deliveries(inputs.order_lines(spark, base), inputs.landing_files(spark, base), stored, spec)
-    expected = sequential(spark, base, spec, stored)
+    lines, landing = inputs.order_lines(spark, base), inputs.landing_files(spark, base)
+    replayed, _ = history_jobs.replay_deliveries(lines, landing, stored, spec, at_once=3)
+    expected, counts = sequential(spark, base, spec, stored)
     assert replayed.exceptAll(expected).count() == 0
     assert expected.exceptAll(replayed).count() == 0
+    if spec is PRODUCT:
+        assert sorted(map(tuple, history_jobs.scd2_product_replay_summary(spark, base).collect())) == sorted(counts)

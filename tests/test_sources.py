@@ -221,7 +221,8 @@ def test_compaction_limits_files_and_keeps_rows(spark):
     for d in os.listdir(out):
         if d.startswith("Partition_Date="):
             files = [f for f in os.listdir(os.path.join(out, d)) if f.endswith(".parquet")]
-            assert 1 <= len(files) <= 3
+            # 1,667 rows or so in each partition: two writers.
+            assert len(files) == 2
     assert tables.table_scan(spark, os.path.join(root, "compact"), FACT_SCHEMA).count() == 5000
     assert tables.table_scan(spark, src, FACT_SCHEMA).count() == 5000
 
