@@ -154,17 +154,26 @@ def load_labels(spark: SparkSession, location: str) -> list[str]:
     return [load["label"] for load in _stored_loads(spark, location)[1] if load["label"]]
 
 
-def add_load(df: DataFrame, location: str, by: str | None = None, label: str = "", replace: bool = False) -> bool:
+def loads_in_use(spark: SparkSession, location: str) -> set[str]:
+    """Folders of the loads that still hold rows of a table."""
+    loads = _stored_loads(spark, location)[1]
+    return {f"{location.rstrip('/')}/{load['folder']}" for load in loads if load["partitions"] != []}
+
+
+def add_load(
+    df: DataFrame, location: str, by: str | None = None, label: str = "", replace: bool = False, remember: bool = True
+) -> str:
     """Add the rows of ``df`` to a table; with ``replace``, in place of the partitions that they fall into.
 
     The rows are written to a folder of their own and count from the moment the pointer names
     it. A load that fails before then, or a lost executor, changes nothing for readers. A load
-    whose ``label`` the table has already is not written again, so a failed job can be repeated;
-    False is returned then.
+    whose ``label`` the table has already is not written again, so a failed job can be repeated.
+    Returns the new folder, or an empty text if nothing was written. Without ``remember``, the table
+    forgets the labels of loads of which nothing is left, which suits tables with very many loads.
     """
     spark, root = df.sparkSession, location.rstrip("/")
     if label and label in load_labels(spark, root):
-        return False
+        return ""
     folder = f"{LOAD_COLUMN}={uuid.uuid4().hex[:16]}"
     writer = df.hint("rebalance", by).write.partitionBy(by) if by else df.write
     writer.parquet(f"{root}/{folder}")
@@ -172,15 +181,16 @@ def add_load(df: DataFrame, location: str, by: str | None = None, label: str = "
     while True:
         number, loads = _stored_loads(spark, root)
         if label and label in [load["label"] for load in loads]:
-            return False
+            return ""
         for load in loads:
             if load["partitions"] is None and (replace or not load["folder"]):
                 load["partitions"] = _children(spark, f"{root}/{load['folder']}")
             if replace:
                 load["partitions"] = sorted(set(load["partitions"]) - set(written))
+        loads = [load for load in loads if remember or load["partitions"] != []]
         loads.append({"folder": folder, "label": label, "partitions": written})
         if _write_new_text(spark, f"{root}/{POINTER}-{number + 1:010d}", json.dumps({"loads": loads})):
-            return True
+            return f"{root}/{folder}"
 
 
 def write_generation(
@@ -234,7 +244,7 @@ def generation_note(spark: SparkSession, location: str) -> str | None:
 
 
 def drop_generation(spark: SparkSession, folder: str) -> None:
-    """Delete a superseded generation; only for one that the caller has written itself in the same run."""
+    """Delete a superseded generation or load; only for one that the caller has written itself in the same run."""
     fs, p = _fs(spark, folder)
     fs.delete(p, True)
 
@@ -248,7 +258,7 @@ def partitioned_write(df: DataFrame, path: str, by: str, mode: str = "errorifexi
     df.hint("rebalance", by).write.mode(mode).partitionBy(by).parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, location: str, by: str, label: str = "") -> bool:
+def overwrite_partitions(df: DataFrame, location: str, by: str, label: str = "") -> str:
     """Replace only the partitions present in ``df``; all others stay, and so does everything if the write fails.
 
     The table must be read with :func:`table_scan` from then on. See :func:`add_load`.

@@ -9,17 +9,37 @@ restart neither loses nor double counts a delivery.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starling.operators import cleanse, history
-from starling.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, CUSTOMER, DimensionSpec
-from starling.sources.tables import drop_generation, generation_note, table_scan, write_generation
+from starling.schema import CLEAN_SCHEMA, CUSTOMER, DimensionSpec
+from starling.sources.tables import (
+    add_load,
+    drop_generation,
+    generation_note,
+    load_labels,
+    loads_in_use,
+    table_scan,
+    write_generation,
+)
 
 log = logging.getLogger(__name__)
 
+_TYPES = [(f.name, f.dataType.typeName()) for f in CLEAN_SCHEMA.fields]
+_STORE = "spark.sql.streaming.stateStore"
+STATE_ON_DISK = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+BUCKET = "bucket"
+#: Label of the rows that a dimension starts with.
+START_LABEL = "start"
+
 DELIVERY_FIELDS = [
     T.StructField("delivery_id", T.LongType()),
     T.StructField("line_no", T.LongType()),
@@ -41,30 +61,51 @@ def delivery_stream(spark: SparkSession, stream_dir: str, max_files_per_trigger:
     return reader.parquet(stream_dir)
 
 
+def line_digest() -> Column:
+    """Digest of the 24 typed values of a line: equal for lines that are equal in all of them, and only for those."""
+    # Adding zero makes a negative zero a positive one, as comparisons do.
+    values = [(F.col(c) + 0.0).alias(c) if t == "double" else F.col(c) for c, t in _TYPES]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+
+
 def clean_stream(deliveries: DataFrame) -> DataFrame:
     """Typed lines, with any line equal in all 24 typed values to one seen before dropped, then validated and filled.
 
-    The seen-line state is keyed by the typed values and has no time limit, so
+    The seen-line state holds a digest per line and has no time limit, so
     a late repeat is still recognised; it lives in the query checkpoint.
     """
     typed = cleanse.apply_types(deliveries, keep=())
-    first_seen = typed.dropDuplicates(list(CLEAN_COLUMNS))
+    first_seen = typed.withColumn("_digest", line_digest()).dropDuplicates(["_digest"]).drop("_digest")
     return cleanse.fill_unknown(cleanse.quality_filter(first_seen))
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB files, not in executor memory."""
+    before = {name: spark.conf.get(name, None) for name in STATE_ON_DISK}
+    for name, value in STATE_ON_DISK.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def run_clean_sales(
     spark: SparkSession, stream_dir: str, output_dir: str, checkpoint_dir: str, files_per_trigger: int = 1
 ) -> None:
     """Append the clean rows of every new delivery to ``output_dir`` (exactly-once file sink), then stop."""
-    query = (
+    writer = (
         clean_stream(delivery_stream(spark, stream_dir, files_per_trigger))
         .writeStream.format("parquet")
         .option("path", output_dir)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
+    with state_on_disk(spark):
+        query = writer.start()
     query.awaitTermination()
 
 
@@ -84,7 +125,7 @@ def run_daily_revenue(
 
     The running aggregation lives in the checkpoint's state store; each
     micro-batch emits the days it changed, which replace those days' rows in a
-    new generation of the table.
+    new generation of the table. Of the generations that this run writes, the last two are kept.
     """
     daily = clean_stream(delivery_stream(spark, stream_dir, files_per_trigger)).groupBy("Order_Date").agg(
         F.count("*").alias("lines"), F.sum("Total").alias("revenue")
@@ -97,21 +138,27 @@ def run_daily_revenue(
         ]
     )
 
+    written: list[str] = []
+
     def upsert(changed: DataFrame, batch_id: int) -> None:
         done = generation_note(spark, table_dir)
         if done is not None and int(done) >= batch_id:
             return
         current = table_scan(spark, table_dir, schema)
         kept = current.join(changed.select("Order_Date"), "Order_Date", "left_anti")
-        write_generation(kept.unionByName(changed.select(*schema.fieldNames())), table_dir, note=str(batch_id))
+        rows = kept.unionByName(changed.select(*schema.fieldNames()))
+        written.append(write_generation(rows, table_dir, note=str(batch_id)))
+        if len(written) > 2:
+            drop_generation(spark, written.pop(0))
 
-    query = (
+    writer = (
         daily.writeStream.foreachBatch(upsert)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("update")
         .trigger(availableNow=True)
-        .start()
     )
+    with state_on_disk(spark):
+        query = writer.start()
     query.awaitTermination()
 
 
@@ -167,12 +214,40 @@ def read_quality_monitor(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.schema(schema).option("basePath", output_dir).parquet(output_dir).drop("batch")
 
 
-def _progress(note: str | None) -> tuple[int, int]:
-    """Micro-batch and place in it of the last delivery applied, from a generation's note."""
-    batch, _, place = (note or "").strip().partition(":")
+def _progress(label: str) -> tuple[int, int]:
+    """Micro-batch and place in it of the last delivery applied, from the label of its load."""
+    batch, _, place = label.partition(":")
     return (int(batch), int(place)) if place else (-1, -1)
 
 
+def _bucket(spec: DimensionSpec, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(spec.key), F.lit(buckets)).cast("int").alias(BUCKET)
+
+
+def merge_delivery(lines: DataFrame, dim_dir: str, spec: DimensionSpec, buckets: int, label: str) -> str:
+    """Merge one delivery into a dimension stored in key buckets.
+
+    Only the buckets of the delivery's members are read, and only those with a new or changed
+    member are written again. Returns the folder written, or an empty text if nothing changed.
+    """
+    spark = lines.sparkSession
+    members = history.incoming_members(cleanse.clean_sales(lines), spec)
+    incoming = members.select("*", _bucket(spec, buckets)).persist()
+    held = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+    stored = table_scan(spark, dim_dir, T.StructType([*spec.schema.fields, T.StructField(BUCKET, T.IntegerType())]))
+    classified = history.classify_changes(stored.where(F.col(BUCKET).isin(held)), incoming, spec).persist()
+    changes = classified.where(F.col("action").isin("new", "changed"))
+    touched = F.col(BUCKET).isin([r[0] for r in changes.select(BUCKET).distinct().collect()])
+    written = ""
+    if not changes.isEmpty():
+        merged = history.scd2_merge(stored.where(touched), incoming, spec, changes)
+        merged = merged.select("*", _bucket(spec, buckets))
+        written = add_load(merged, dim_dir, BUCKET, label, replace=True, remember=False)
+    classified.unpersist()
+    incoming.unpersist()
+    return written
+
+
 def run_dimension_merge(
     spark: SparkSession,
     stream_dir: str,
@@ -180,18 +255,20 @@ def run_dimension_merge(
     checkpoint_dir: str,
     start: DataFrame,
     spec: DimensionSpec = CUSTOMER,
+    buckets: int = 16,
 ) -> None:
     """Merge each delivery, in arrival order, into the dimension at ``dim_dir`` and write it after each one.
 
-    The dimension's generation note records the micro-batch and the delivery's place
-    in it, so a retried micro-batch skips exactly the deliveries already merged,
-    whatever their dates; ``start`` seeds the dimension on the first run. Of the
-    generations that this run writes, the last two are kept.
+    The dimension is stored in ``buckets`` of keys, the same number in every run, and a delivery
+    rewrites those that it changes. The label of each load records the micro-batch and the delivery's
+    place in it, so a retried micro-batch skips the deliveries already merged,
+    whatever their dates; ``start`` seeds the dimension on the first run. Loads that this run has
+    written are deleted once later ones have replaced all their buckets and one more has followed.
     """
-    if generation_note(spark, dim_dir) is None:
-        write_generation(start.select(*spec.columns), dim_dir, note=" ")
-
-    written: list[str] = []
+    if not load_labels(spark, dim_dir):
+        add_load(start.select(*spec.columns, _bucket(spec, buckets)), dim_dir, BUCKET, START_LABEL, replace=True)
+    in_use: list[str] = []
+    replaced: list[str] = []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -199,15 +276,16 @@ def run_dimension_merge(
         try:
             order = batch.select("delivered_at", "delivery_id").distinct().orderBy("delivered_at", "delivery_id").collect()
             for place, row in enumerate(order):
-                if (batch_id, place) <= _progress(generation_note(session, dim_dir)):
+                if (batch_id, place) <= _progress(load_labels(session, dim_dir)[-1]):
                     continue
                 lines = batch.filter(F.col("delivery_id") == row["delivery_id"])
-                incoming = history.incoming_members(cleanse.clean_sales(lines), spec)
-                current = table_scan(session, dim_dir, spec.schema)
-                merged = history.scd2_merge(current, incoming, spec)
-                written.append(write_generation(merged, dim_dir, note=f"{batch_id}:{place}"))
-                if len(written) > 2:
-                    drop_generation(session, written.pop(0))
+                written = merge_delivery(lines, dim_dir, spec, buckets, f"{batch_id}:{place}")
+                if written:
+                    while replaced:
+                        drop_generation(session, replaced.pop())
+                    used = loads_in_use(session, dim_dir)
+                    replaced.extend(f for f in in_use if f not in used)
+                    in_use[:] = [f for f in [*in_use, written] if f in used]
         finally:
             batch.unpersist()
 

@@ -126,6 +126,35 @@ def test_dimension_stream_merges_deliveries_that_arrive_out_of_order(spark):
     assert names == {"Ann Lee", "Bo Ek", "Cy Orr"}
 
 
+def test_a_delivery_rewrites_only_the_buckets_that_it_changes(spark):
+    from starling.schema import CUSTOMER
+    from starling.sources.tables import loads_in_use, table_scan
+
+    root = scratch()
+    stream, dim = os.path.join(root, "stream"), f"{root}/dim"
+    start = spark.createDataFrame([], CUSTOMER.schema)
+    people = [f"Person {i}" for i in range(40)]
+    write_delivery(spark, stream, 1, T0, [line(f"1-{i}", "01-02-2015", "$1.00", name) for i, name in enumerate(people)])
+    deliveries.run_dimension_merge(spark, stream, dim, f"{root}/ckpt", start, buckets=8)
+    before = loads_in_use(spark, dim)
+    # All members come again, but only one of them has changed.
+    again = [line(f"2-{i}", "01-03-2015", "$1.00", name, "Hobart" if i == 3 else "Perth") for i, name in enumerate(people)]
+    write_delivery(spark, stream, 2, T0 + datetime.timedelta(days=1), again)
+    deliveries.run_dimension_merge(spark, stream, dim, f"{root}/ckpt", start, buckets=8)
+    (new,) = loads_in_use(spark, dim) - before
+    assert len([d for d in os.listdir(new) if d.startswith("bucket=")]) == 1
+    assert before <= loads_in_use(spark, dim)
+    assert table_scan(spark, dim, CUSTOMER.schema).count() == 41
+
+
+def test_state_store_setting_is_put_back(spark):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    with deliveries.state_on_disk(spark):
+        assert "RocksDB" in spark.conf.get(name)
+    assert spark.conf.get(name) == before
+
+
 def test_streams_update_once_per_delivery(spark):
     root = scratch()
     stream = os.path.join(root, "stream")
