@@ -224,6 +224,11 @@ def _bucket(spec: DimensionSpec, buckets: int) -> Column:
     return F.pmod(F.xxhash64(spec.key), F.lit(buckets)).cast("int").alias(BUCKET)
 
 
+def _in_buckets(stored: DataFrame, chosen: list[int], buckets: int) -> DataFrame:
+    """Rows of some buckets; without a filter if these are all, so that Spark can use compiled code again."""
+    return stored if len(chosen) == buckets else stored.where(F.col(BUCKET).isin(sorted(chosen)))
+
+
 def merge_delivery(lines: DataFrame, dim_dir: str, spec: DimensionSpec, buckets: int, label: str) -> str:
     """Merge one delivery into a dimension stored in key buckets.
 
@@ -235,12 +240,12 @@ def merge_delivery(lines: DataFrame, dim_dir: str, spec: DimensionSpec, buckets:
     incoming = members.select("*", _bucket(spec, buckets)).persist()
     held = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
     stored = table_scan(spark, dim_dir, T.StructType([*spec.schema.fields, T.StructField(BUCKET, T.IntegerType())]))
-    classified = history.classify_changes(stored.where(F.col(BUCKET).isin(held)), incoming, spec).persist()
+    classified = history.classify_changes(_in_buckets(stored, held, buckets), incoming, spec).persist()
     changes = classified.where(F.col("action").isin("new", "changed"))
-    touched = F.col(BUCKET).isin([r[0] for r in changes.select(BUCKET).distinct().collect()])
+    touched = [r[0] for r in changes.select(BUCKET).distinct().collect()]
     written = ""
-    if not changes.isEmpty():
-        merged = history.scd2_merge(stored.where(touched), incoming, spec, changes)
+    if touched:
+        merged = history.scd2_merge(_in_buckets(stored, touched, buckets), incoming, spec, changes)
         merged = merged.select("*", _bucket(spec, buckets))
         written = add_load(merged, dim_dir, BUCKET, label, replace=True, remember=False)
     classified.unpersist()
@@ -278,7 +283,7 @@ def run_dimension_merge(
             for place, row in enumerate(order):
                 if (batch_id, place) <= _progress(load_labels(session, dim_dir)[-1]):
                     continue
-                lines = batch.filter(F.col("delivery_id") == row["delivery_id"])
+                lines = batch if len(order) == 1 else batch.filter(F.col("delivery_id") == row["delivery_id"])
                 written = merge_delivery(lines, dim_dir, spec, buckets, f"{batch_id}:{place}")
                 if written:
                     while replaced:
