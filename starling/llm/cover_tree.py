@@ -32,6 +32,8 @@ PIVOTS, PIVOT_SAMPLE = 16, 4096
 RADII = (1.0, 0.5, 0.25, 0.125, 0.0625)
 #: Distances are not relied on to this precision; pairs so near the border are compared themselves.
 SLACK = 1e-6
+#: Centers are multiplied row by row once one in so many of all node pairs is wanted.
+DENSE, ROWS_AT_ONCE = 64, 256
 
 
 @dataclass
@@ -79,13 +81,45 @@ def _product(starts_a: np.ndarray, ends_a: np.ndarray, starts_b: np.ndarray, end
     return starts_a[k] + at // n[k], starts_b[k] + at % n[k]
 
 
-def _split(pairs: tuple[np.ndarray, np.ndarray], sizes: np.ndarray, limit: int = 1 << 20) -> Iterator[slice]:
+def _split(sizes: np.ndarray, limit: int = 1 << 20) -> Iterator[slice]:
     """Stretches of the pairs that stand for about ``limit`` pairs of what is inside them."""
     group = np.cumsum(sizes) // limit
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)]
     yield from (slice(a, b) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
+def _center_products(p: np.ndarray, q: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Scalar products of the centers ``a[p]`` and ``b[q]`` of node pairs.
+
+    Where the pairs are a good part of all there are, whole rows of centers are multiplied at
+    once, which costs far less for each pair than to fetch both of its centers.
+    """
+    if len(p) * DENSE < len(a) * len(b):
+        return np.concatenate([np.zeros(0), *(np.einsum("nd,nd->n", a[p[s]], b[q[s]]) for s in _split(np.ones(len(p), np.int64), 1 << 18))])
+    found = np.empty(len(p))
+    order = np.argsort(p, kind="stable")
+    borders = np.searchsorted(p[order], np.arange(0, len(a) + ROWS_AT_ONCE, ROWS_AT_ONCE))
+    for k, (start, end) in enumerate(zip(borders, borders[1:])):
+        at = order[start:end]
+        first = k * ROWS_AT_ONCE
+        if len(at):
+            found[at] = (a[first : first + ROWS_AT_ONCE] @ b.T)[p[at] - first, q[at]]
+    return found
+
+
+def _near_nodes(a: Level, unit_a: np.ndarray, b: Level, unit_b: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of nodes of two levels that may hold vectors within ``reach`` of each other."""
+    rows, columns = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    centers, others = unit_a[a.first], unit_b[b.first]
+    for k in range(0, len(centers), ROWS_AT_ONCE):
+        farthest = a.radius[k : k + ROWS_AT_ONCE, None] + (b.radius + (reach + SLACK))
+        # At distance d, unit vectors have the scalar product 1 - d * d / 2.
+        p, q = np.nonzero(centers[k : k + ROWS_AT_ONCE] @ others.T >= 1 - SLACK - farthest * farthest / 2)
+        rows.append(p + k)
+        columns.append(q)
+    return np.concatenate(rows), np.concatenate(columns)
+
+
 def traverse(
     a: list[Level], unit_a: np.ndarray, b: list[Level], unit_b: np.ndarray, reach: float
 ) -> tuple[tuple[np.ndarray, ...], list[tuple[np.ndarray, np.ndarray]]]:
@@ -95,23 +129,21 @@ def traverse(
     pairs of vectors that have to be compared themselves, in portions.
     """
     whole: list[tuple[np.ndarray, ...]] = [tuple(np.zeros(0, np.int64) for _ in range(4))]
-    i, j = _product(*(np.array([x]) for x in (0, len(a[0].first), 0, len(b[0].first))))
+    i, j = _near_nodes(a[0], unit_a, b[0], unit_b, reach)
     for k, (x, y) in enumerate(zip(a, b)):
-        left: list[tuple[np.ndarray, np.ndarray]] = []
-        for part in _split((i, j), np.ones(len(i), np.int64), 1 << 18):
-            p, q = i[part], j[part]
-            d = np.sqrt(np.maximum(2 - 2 * np.einsum("nd,nd->n", unit_a[x.first[p]], unit_b[y.first[q]]), 0))
-            spread = x.radius[p] + y.radius[q]
-            inside = d + spread <= reach - SLACK
-            whole.append((x.first[p[inside]], x.last[p[inside]], y.first[q[inside]], y.last[q[inside]]))
-            open_ = ~inside & (d - spread <= reach + SLACK)
-            left.append((p[open_], q[open_]))
-        i, j = (np.concatenate([np.zeros(0, np.int64), *(t[s] for t in left)]) for s in (0, 1))
+        products = _center_products(i, j, unit_a[x.first], unit_b[y.first])
+        d = np.sqrt(np.maximum(2 - 2 * products, 0))
+        spread = x.radius[i] + y.radius[j]
+        inside = d + spread <= reach - SLACK
+        p, q = i[inside], j[inside]
+        whole.append((x.first[p], x.last[p], y.first[q], y.last[q]))
+        open_ = ~inside & (d - spread <= reach + SLACK)
+        i, j = i[open_], j[open_]
         if k + 1 < len(a):
             i, j = _product(x.child[i], x.child[i + 1], y.child[j], y.child[j + 1])
     x, y = a[-1], b[-1]
     sizes = (x.last[i] - x.first[i]) * (y.last[j] - y.first[j])
-    pairs = [_product(x.first[i[s]], x.last[i[s]], y.first[j[s]], y.last[j[s]]) for s in _split((i, j), sizes)]
+    pairs = [_product(x.first[i[s]], x.last[i[s]], y.first[j[s]], y.last[j[s]]) for s in _split(sizes)]
     return tuple(map(np.concatenate, zip(*whole))), pairs
 
 

@@ -38,3 +38,18 @@ def test_vectors_of_every_length_are_linked(spark, monkeypatch):
     table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in cover_tree.near_duplicate_vectors(table).collect()}
     assert [got[i] for i in range(6, 11)] == [(1, 6), (1, 6), (0, 8), (1, 9), (1, 9)]
+
+
+def test_blocks_of_unrelated_vectors_lose_no_link():
+    rng = np.random.default_rng(9)
+    for noise, copies in ((0.3, 1), (0.03, 4), (0.3, 40)):
+        v = np.repeat(rng.normal(size=(1200 // copies, 64)), copies, axis=0)
+        v += rng.normal(scale=noise, size=v.shape)
+        v[700:720] = v[:20] * 3
+        unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+        trees = [cover_tree._pack(np.arange(s.start, s.stop), v[s]) for s in (slice(0, 600), slice(600, 1200))]
+        near = unit[:600] @ unit[600:].T >= 0.95
+        ids, counts, _ = cover_tree.compare_blocks(*trees, False, 0.95)
+        got = np.zeros(1200, dtype=np.int64)
+        got[ids] = counts
+        assert got.tolist() == [*near.sum(axis=1), *near.sum(axis=0)]
