@@ -54,10 +54,15 @@ def unpack_keys(packed: bytes) -> np.ndarray:
     return np.cumsum(steps, dtype=np.uint64)
 
 
-def messages(block: int, keys: np.ndarray, facts: np.ndarray, bits: int) -> pa.Table:
+def range_cuts(keys: np.ndarray, bits: int, width: int = 64) -> list[int]:
+    """Borders of the ranges in ascending keys of ``width`` bits."""
+    edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(width - bits) if bits else np.zeros(0, np.uint64)
+    return [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+
+
+def messages(block: int, keys: np.ndarray, facts: np.ndarray, bits: int, width: int = 64) -> pa.Table:
     """One row per range for a block's ascending keys and the equally many ``facts``."""
-    edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits) if bits else np.zeros(0, np.uint64)
-    cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+    cuts = range_cuts(keys, bits, width)
     rows = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
     return pa.table(
         {
@@ -91,3 +96,35 @@ def texts(table: pa.Table) -> Iterator[bytes]:
     """UTF-8 text of every row of a block; NULL is empty."""
     for text in table["text"]:
         yield text.as_buffer().to_pybytes() if text.is_valid else b""
+
+
+def print_width(total_bytes: int) -> int:
+    """Leading bits in which two of the keys that so many bytes of text have seldom agree by chance."""
+    return min(64, total_bytes.bit_length() + 4)
+
+
+def perhaps_shared(sent: DataFrame) -> DataFrame:
+    """Which keys of each block another block may have too, judged by their leading bits: one bit for each.
+
+    ``sent`` holds the messages of :func:`send_prints`. A key that is not marked is certain to
+    occur in its own block alone, so the block knows all about it.
+    """
+
+    def compare(keys: list[np.ndarray], _: list[bytes]) -> list[np.ndarray]:
+        prints, blocks_with = np.unique(np.concatenate([np.unique(k) for k in keys]), return_counts=True)
+        return [np.packbits(blocks_with[np.searchsorted(prints, k)] > 1) for k in keys]
+
+    return ask(sent, compare)
+
+
+def send_prints(block: int, keys: np.ndarray, bits: int, width: int) -> pa.Table:
+    """Messages with nothing but the leading ``width`` bits of a block's ascending keys."""
+    return messages(block, keys >> np.uint64(64 - width), np.zeros(len(keys), dtype=np.uint8), bits, width)
+
+
+def read_marks(answers: pa.Table, keys: np.ndarray, bits: int) -> np.ndarray:
+    """The answers of :func:`perhaps_shared` to a block's keys, as booleans."""
+    sizes = [n for n in np.diff(range_cuts(keys, bits)).tolist() if n]
+    packed = answers.sort_by("range")["answers"].to_pylist()
+    marks = [np.unpackbits(np.frombuffer(m, dtype=np.uint8), count=n) for m, n in zip(packed, sizes)]
+    return np.concatenate([np.zeros(0, np.uint8), *marks]).astype(bool)

@@ -19,10 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling.llm import blocks, words
+from starling.llm.staging import stage
 
 #: Most words that a state and the word after it hold together.
 ORDER = 3
@@ -110,7 +112,7 @@ def score_texts(
         F.coalesce(training, F.lit(False)).alias("is_training"),
     )
     total_bytes = blocks.text_bytes(texts)
-    bits = blocks.range_bits(total_bytes * order)
+    bits, width = blocks.range_bits(total_bytes * order), blocks.print_width(total_bytes * order)
     n, distinct = vocabulary_size(texts.where("is_training"), total_bytes)
     rows, block = blocks.with_block(texts, total_bytes)
 
@@ -119,17 +121,28 @@ def score_texts(
         tokens, first = _tokens(table)
         return table, first, _grams(tokens, first, order)
 
-    def send(key: tuple, table: pa.Table) -> pa.Table:
-        table, first, grams = read(table)
+    def own_counts(table: pa.Table, first: np.ndarray, grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct n-grams of a block, the place of each occurrence among them, and their training occurrences here."""
         learn = np.repeat(table["is_training"].to_numpy(), np.diff(first))
         keys, at = np.unique(np.concatenate(grams), return_inverse=True)
-        counts = np.bincount(at, weights=np.tile(learn, order), minlength=len(keys)).astype(np.uint32)
-        return blocks.messages(key[0].as_py(), keys, counts, bits)
+        return keys, at, np.bincount(at, weights=np.tile(learn, order), minlength=len(keys)).astype(np.uint32)
+
+    def send_prints(key: tuple, table: pa.Table) -> pa.Table:
+        _, _, grams = read(table)
+        return blocks.send_prints(key[0].as_py(), np.unique(np.concatenate(grams)), bits, width)
+
+    def send(key: tuple, table: pa.Table, marks: pa.Table) -> pa.Table:
+        keys, _, counts = own_counts(*read(table))
+        shared = blocks.read_marks(marks, keys, bits)
+        return blocks.messages(key[0].as_py(), keys[shared], counts[shared], bits)
 
     def walk(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         table, first, grams = read(table)
-        _, at = np.unique(np.concatenate(grams), return_inverse=True)
-        counts = blocks.joined(answers, "i8")[at].reshape(order, -1)
+        keys, at, known = own_counts(table, first, grams)
+        known = known.astype(np.int64)
+        shared = blocks.read_marks(answers.filter(pc.field("is_mark")), keys, bits)
+        known[shared] = blocks.joined(answers.filter(~pc.field("is_mark")), "i8")
+        counts = known[at].reshape(order, -1)
         c = counts[0]
         if n:
             p = np.where(c > 0, c - DISCOUNT, DISCOUNT * distinct) / n
@@ -159,7 +172,11 @@ def score_texts(
         )
 
     by_block = rows.groupBy(block)
-    counts = blocks.ask(by_block.applyInArrow(send, blocks.MESSAGE), _total)
+    # Most n-grams occur in one block only. Their short prints show that, and only the others are counted in common.
+    marks = stage(blocks.perhaps_shared(by_block.applyInArrow(send_prints, blocks.MESSAGE)), "shared-n-grams")
+    counts = blocks.ask(by_block.cogroup(marks.groupBy("block")).applyInArrow(send, blocks.MESSAGE), _total)
+    answers = [df.withColumn("is_mark", F.lit(mark)) for df, mark in ((counts, False), (marks, True))]
+    counts = answers[0].unionByName(answers[1])
     return by_block.cogroup(counts.groupBy("block")).applyInArrow(
         walk,
         "doc_id long, is_training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
