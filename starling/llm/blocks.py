@@ -98,9 +98,15 @@ def texts(table: pa.Table) -> Iterator[bytes]:
         yield text.as_buffer().to_pybytes() if text.is_valid else b""
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Different values in ascending order; sorting beats the hash table of ``np.unique`` where most differ."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])[: len(values)]]
+
+
 def print_width(total_bytes: int) -> int:
     """Leading bits in which two of the keys that so many bytes of text have seldom agree by chance."""
-    return min(64, total_bytes.bit_length() + 4)
+    return min(64, total_bytes.bit_length() + 1)
 
 
 def perhaps_shared(sent: DataFrame) -> DataFrame:
@@ -111,7 +117,7 @@ def perhaps_shared(sent: DataFrame) -> DataFrame:
     """
 
     def compare(keys: list[np.ndarray], _: list[bytes]) -> list[np.ndarray]:
-        prints, blocks_with = np.unique(np.concatenate([np.unique(k) for k in keys]), return_counts=True)
+        prints, blocks_with = np.unique(np.concatenate([distinct(k) for k in keys]), return_counts=True)
         return [np.packbits(blocks_with[np.searchsorted(prints, k)] > 1) for k in keys]
 
     return ask(sent, compare)

@@ -129,7 +129,7 @@ def score_texts(
 
     def send_prints(key: tuple, table: pa.Table) -> pa.Table:
         _, _, grams = read(table)
-        return blocks.send_prints(key[0].as_py(), np.unique(np.concatenate(grams)), bits, width)
+        return blocks.send_prints(key[0].as_py(), blocks.distinct(np.concatenate(grams)), bits, width)
 
     def send(key: tuple, table: pa.Table, marks: pa.Table) -> pa.Table:
         keys, _, counts = own_counts(*read(table))
