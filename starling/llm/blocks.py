@@ -54,6 +54,17 @@ def unpack_keys(packed: bytes) -> np.ndarray:
     return np.cumsum(steps, dtype=np.uint64)
 
 
+def bytes_of(numbers: np.ndarray) -> np.ndarray:
+    """A row of bytes for each number. Sent column by column, the zeros of small numbers take next to no room."""
+    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize)
+
+
+def from_columns(packed: bytes, dtype: str) -> np.ndarray:
+    """Numbers whose :func:`bytes_of` were sent column by column."""
+    size = np.dtype(dtype).itemsize
+    return np.ascontiguousarray(np.frombuffer(packed, dtype=np.uint8).reshape(size, -1).T).view(dtype).ravel()
+
+
 def range_cuts(keys: np.ndarray, bits: int, width: int = 64) -> list[int]:
     """Borders of the ranges in ascending keys of ``width`` bits."""
     edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(width - bits) if bits else np.zeros(0, np.uint64)
@@ -61,7 +72,7 @@ def range_cuts(keys: np.ndarray, bits: int, width: int = 64) -> list[int]:
 
 
 def messages(block: int, keys: np.ndarray, facts: np.ndarray, bits: int, width: int = 64) -> pa.Table:
-    """One row per range for a block's ascending keys and the equally many ``facts``."""
+    """One row per range for a block's ascending keys and the equally many ``facts``, single ones or :func:`bytes_of`."""
     cuts = range_cuts(keys, bits, width)
     rows = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
     return pa.table(
@@ -69,7 +80,7 @@ def messages(block: int, keys: np.ndarray, facts: np.ndarray, bits: int, width:
             "block": pa.array([block] * len(rows), pa.int32()),
             "range": pa.array([i for i, _, _ in rows], pa.int32()),
             "keys": pa.array([pack_keys(keys[a:b]) for _, a, b in rows], pa.binary()),
-            "facts": pa.array([facts[a:b].tobytes() for _, a, b in rows], pa.binary()),
+            "facts": pa.array([facts[a:b].T.tobytes() for _, a, b in rows], pa.binary()),
         }
     )
 

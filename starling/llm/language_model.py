@@ -72,8 +72,9 @@ def _grams(tokens: np.ndarray, first: np.ndarray, order: int) -> list[np.ndarray
 def _total(keys: list[np.ndarray], facts: list[bytes]) -> list[np.ndarray]:
     """Occurrences in all blocks of every key of every block."""
     _, at = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.bincount(at, weights=np.concatenate([np.frombuffer(f, dtype="u4") for f in facts])).astype(np.int64)
-    return np.split(total[at], np.cumsum([len(k) for k in keys])[:-1])
+    sent = np.concatenate([blocks.from_columns(f, "u4") for f in facts])
+    total = np.bincount(at, weights=sent).astype(np.int64)
+    return [blocks.bytes_of(t).T for t in np.split(total[at], np.cumsum([len(k) for k in keys])[:-1])]
 
 
 def vocabulary_size(docs: DataFrame, total_bytes: int) -> tuple[int, int]:
@@ -134,14 +135,15 @@ def score_texts(
     def send(key: tuple, table: pa.Table, marks: pa.Table) -> pa.Table:
         keys, _, counts = own_counts(*read(table))
         shared = blocks.read_marks(marks, keys, bits)
-        return blocks.messages(key[0].as_py(), keys[shared], counts[shared], bits)
+        return blocks.messages(key[0].as_py(), keys[shared], blocks.bytes_of(counts[shared]), bits)
 
     def walk(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         table, first, grams = read(table)
         keys, at, known = own_counts(table, first, grams)
         known = known.astype(np.int64)
         shared = blocks.read_marks(answers.filter(pc.field("is_mark")), keys, bits)
-        known[shared] = blocks.joined(answers.filter(~pc.field("is_mark")), "i8")
+        totals = answers.filter(~pc.field("is_mark")).sort_by("range")["answers"].to_pylist()
+        known[shared] = np.concatenate([np.zeros(0, np.int64), *(blocks.from_columns(t, "i8") for t in totals)])
         counts = known[at].reshape(order, -1)
         c = counts[0]
         if n:
