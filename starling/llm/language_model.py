@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling.llm import blocks, words
-from starling.llm.staging import stage
+from starling.llm.staging import free_shuffle_files, stage
 
 #: Most words that a state and the word after it hold together.
 ORDER = 3
@@ -175,7 +175,9 @@ def score_texts(
 
     by_block = rows.groupBy(block)
     # Most n-grams occur in one block only. Their short prints show that, and only the others are counted in common.
+    free_shuffle_files(docs.sparkSession)
     marks = stage(blocks.perhaps_shared(by_block.applyInArrow(send_prints, blocks.MESSAGE)), "shared-n-grams")
+    free_shuffle_files(docs.sparkSession)
     counts = blocks.ask(by_block.cogroup(marks.groupBy("block")).applyInArrow(send, blocks.MESSAGE), _total)
     answers = [df.withColumn("is_mark", F.lit(mark)) for df, mark in ((counts, False), (marks, True))]
     counts = answers[0].unionByName(answers[1])

@@ -19,6 +19,15 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_shuffle_files(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of jobs that have ended.
+
+    It does so when the driver's garbage collector finds them unused, which may be long after
+    the next large shuffle has been written beside them.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text`` of a document table, a NULL text as the empty text."""
     return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
