@@ -6,8 +6,6 @@ the tasks it was running and nothing that has been written.
 
 from __future__ import annotations
 
-import gc
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +23,9 @@ def free_shuffle_files(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of jobs that have ended.
 
     It does so when the driver's garbage collector finds them unused, which may be long after
-    the next large shuffle has been written beside them. Python's own collector comes first, as
-    DataFrames that it still holds keep their shuffles in use.
+    the next large shuffle has been written beside them. Python passes on which DataFrames
+    it has released with a short delay, so this is best called after another job.
     """
-    gc.collect()
     spark.sparkContext._jvm.System.gc()
 
 
