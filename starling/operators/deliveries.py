@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Most deliveries whose manifest rows are broadcast to the lines; a larger manifest is joined by shuffle.
@@ -20,3 +20,8 @@ def attach_deliveries(lines: DataFrame, manifest: DataFrame, how: str = "left",
     """
     side = F.broadcast(manifest) if manifest.count() <= BROADCAST_DELIVERY_LIMIT else manifest
     return lines.join(side, key, how)
+
+
+def delivery_month() -> Column:
+    """First day of the UTC month in which a delivery arrived."""
+    return F.trunc(F.to_utc_timestamp("delivered_at", F.current_timezone()), "month").alias("delivery_month")

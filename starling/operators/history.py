@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starling.functions import member_key
 from starling.operators.joins import resolve_versions
@@ -415,3 +416,28 @@ def repair_history(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
     found = resolve_versions(days, versions, spec.name, "day", spec.tracked, latest_only=True)
     state = F.struct(*[F.col(f"_r_{c}").alias(c) for c in spec.tracked]).alias("state")
     return versions_from_days(days.join(found.select(spec.name, "day", state), [spec.name, "day"], "left"), spec, "day")
+
+
+def merge_late_changes(dim: DataFrame, clean: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Stored history corrected by sales at the dates on which they happened, however late they arrived.
+
+    A sale's attributes hold from its order date until the next day on which anything is known of the
+    member: another sale, or a stored version that begins, changes or ends. So a late sale changes
+    nothing before its date and nothing from the next known day on. Where a member's rows of one day
+    disagree, the smallest tracked values count. The order of deliveries doesn't matter, and merging the
+    same sales again changes nothing. Stored history may overlap; see :func:`repair_history`.
+    """
+    stored = repair_history(dim, spec)
+    attributes = F.struct(*[F.col(c) for c in spec.tracked])
+    none = F.lit(None).cast(T.StructType([T.StructField(c, T.StringType()) for c in spec.tracked]))
+
+    def known(rows: DataFrame, day: str, precedence: int, state: Column) -> DataFrame:
+        return rows.select(spec.name, F.col(day).alias("day"), F.lit(precedence).alias("precedence"), state.alias("state"))
+
+    days = (
+        known(clean, spec.date, 0, attributes)
+        .unionByName(known(stored, "Valid_From", 1, attributes))
+        .unionByName(known(stored.where(F.col("Valid_Until").isNotNull()), "Valid_Until", 2, none))
+    )
+    first = F.min(F.struct("precedence", "state")).getField("state").alias("state")
+    return versions_from_days(days.groupBy(spec.name, "day").agg(first), spec, "day")

@@ -194,3 +194,15 @@ def sales_per_version(dim: DataFrame, clean: DataFrame, name: str, key: str) ->
         "sales",
         F.when(F.col("_cnt") > 0, F.col("_sum")).alias("total_amount"),
     )
+
+
+def revenue_restatement(received: DataFrame) -> DataFrame:
+    """Revenue of each order month as it grew with the months in which its sales were received.
+
+    ``received`` has ``Order_Date``, ``Total`` and ``delivery_month``, one row per clean sale.
+    """
+    months = received.groupBy(_month().alias("order_month"), "delivery_month").agg(
+        F.count("*").alias("lines"), F.sum("Total").alias("revenue")
+    )
+    so_far = Window.partitionBy("order_month").orderBy("delivery_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.withColumn("revenue_to_date", F.sum("revenue").over(so_far))

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starling.operators import reports
+from starling.operators import baskets, cleanse, reports
+from starling.operators.deliveries import attach_deliveries, delivery_month
+from starling.plans import inputs
 from starling.plans import sql_text as _sql
 from starling.plans.cleansing import clean_sales
+from starling.schema import CLEAN_COLUMNS
+from starling.sources.tables import table_scan, write_generation
+from starling.sources.workspace import new_work_dir
 
 
 def monthly_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,6 +70,22 @@ def approx_total_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.approx_total_percentiles(clean_sales(spark, base_dir))
 
 
+def late_revenue_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue of each order month by the month in which its sales were first delivered, with its running total."""
+    manifest = inputs.landing_files(spark, base_dir).select("delivery_id", delivery_month())
+    typed = cleanse.quality_filter(cleanse.apply_types(inputs.order_lines(spark, base_dir), keep=("delivery_id",)))
+    # Lines that are equal once typed are one sale, received with the first of them.
+    first = attach_deliveries(typed, manifest, "inner").groupBy(*CLEAN_COLUMNS).agg(F.min("delivery_month").alias("delivery_month"))
+    return reports.revenue_restatement(first)
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products that share orders, with the orders of each and the lift over chance."""
+    items, location = baskets.basket_items(clean_sales(spark, base_dir)), new_work_dir(spark, "basket_items")
+    write_generation(items, location)
+    return baskets.bought_together(table_scan(spark, location, items.schema))
+
+
 # Reference SQL (DuckDB) stating what each report returns.
 _CLEAN = f"WITH {_sql.clean_cte()}"
 
@@ -122,3 +144,18 @@ PRODUCT_CATEGORY_MIX_SQL = (
     "SELECT \"Customer_Type\", \"Product_Category\", revenue, CASE WHEN tt = 0 OR tt IS NULL THEN NULL "
     "ELSE revenue / tt END AS share FROM t"
 )
+LATE_REVENUE_RESTATEMENT_SQL = (
+    f"WITH typed AS (SELECT {_sql.typed_select(False)}, CAST(date_trunc('month', delivered_at AT TIME ZONE 'UTC') AS DATE) AS dm "
+    "FROM order_lines JOIN landing_files USING (delivery_id)), first AS (SELECT * EXCLUDE (dm), min(dm) AS delivery_month "
+    f"FROM typed GROUP BY ALL), m AS (SELECT CAST(date_trunc('month', \"Order_Date\") AS DATE) AS order_month, delivery_month, "
+    f"count(*) AS lines, sum(\"Total\") AS revenue FROM first WHERE {_sql.passes()} GROUP BY 1, 2) SELECT *, sum(revenue) OVER "
+    "(PARTITION BY order_month ORDER BY delivery_month) AS revenue_to_date FROM m"
+)
+PRODUCTS_BOUGHT_TOGETHER_SQL = (
+    f"{_CLEAN}, i AS (SELECT DISTINCT CASE WHEN strpos(\"Order_No\", '-') > 0 THEN regexp_extract(\"Order_No\", "
+    "'^(.*)-[^-]*$', 1) ELSE \"Order_No\" END AS o, \"Product_Name\" AS p FROM clean), "
+    "k AS (SELECT * FROM i WHERE regexp_matches(o, '\\S') AND p <> 'Unknown'), n AS (SELECT p, count(*) AS n FROM k GROUP BY 1) "
+    "SELECT a.p AS product_a, b.p AS product_b, count(*) AS orders, any_value(na.n) AS orders_a, any_value(nb.n) AS orders_b, "
+    "count(*) * (SELECT count(DISTINCT o) FROM k)::DOUBLE / (any_value(na.n) * any_value(nb.n)) AS lift "
+    "FROM k a JOIN k b ON a.o = b.o AND a.p < b.p JOIN n na ON na.p = a.p JOIN n nb ON nb.p = b.p GROUP BY 1, 2"
+)

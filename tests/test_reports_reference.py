@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from starling.operators import baskets
 from starling.plans import reports
 from tests.oracle import assert_same_rows, duck
 
@@ -17,6 +18,8 @@ CASES = {
     "state_quarter_rollup": (reports.state_quarter_rollup, reports.STATE_QUARTER_ROLLUP_SQL),
     "running_monthly_revenue": (reports.running_monthly_revenue, reports.RUNNING_MONTHLY_REVENUE_SQL),
     "order_totals": (reports.order_totals, reports.ORDER_TOTALS_SQL),
+    "late_revenue_restatement": (reports.late_revenue_restatement, reports.LATE_REVENUE_RESTATEMENT_SQL),
+    "products_bought_together": (reports.products_bought_together, reports.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "product_category_mix": (reports.product_category_mix, reports.PRODUCT_CATEGORY_MIX_SQL),
 }
 
@@ -63,3 +66,12 @@ def test_percentiles_within_rank_error(spark, medium_dir):
             hi = sum(1 for x in vals if x <= v)
             target = min(max(qn * n, 1), n)
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (cat, col, v, lo, hi, target)
+
+
+def test_large_orders_are_paired_in_parts(spark, monkeypatch):
+    """Made-up orders: one with more products than are paired at once, one that shares two of them."""
+    monkeypatch.setattr(baskets, "PRODUCTS_AT_ONCE", 3)
+    items = [("1", f"p{i}") for i in range(10)] + [("2", "p0"), ("2", "p1"), ("3", "p0")]
+    rows = baskets.bought_together(spark.createDataFrame(items, "order_number string, Product_Name string")).collect()
+    assert len(rows) == len({(r.product_a, r.product_b) for r in rows}) == 45
+    assert [tuple(r)[2:] for r in rows if (r.product_a, r.product_b) == ("p0", "p1")] == [(2, 3, 2, 1.0)]
