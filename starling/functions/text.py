@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,10 +22,19 @@ def fill_unknown(c: Column | str) -> Column:
     return F.when(is_missing(col), F.lit(UNKNOWN)).otherwise(col)
 
 
-def name_fold(c: Column | str) -> Column:
-    """Case- and space-insensitive form of a name: white-space runs collapsed, ends trimmed, case folded.
+@cache
+def _simple_folds() -> tuple[str, str]:
+    """Characters that Unicode's simple case folding changes, and what each becomes."""
+    folds = {}
+    for c in map(chr, range(sys.maxunicode + 1)):
+        # Where full folding gives several characters, simple folding gives the lower-case one, if that is single.
+        fold = next((f for f in (c.casefold(), c.lower()) if len(f) == 1), c)
+        if fold != c:
+            folds[c] = fold
+    return "".join(folds), "".join(folds.values())
 
-    Lower-casing leaves two letters with a second lower-case form, final sigma and long s.
-    """
+
+def name_fold(c: Column | str) -> Column:
+    """Case- and space-insensitive form of a name: white-space runs collapsed, ends trimmed, simple Unicode case folding."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.trim(F.regexp_replace(F.translate(F.lower(col), "ςſ", "σs"), r"\s+", " "))
+    return F.trim(F.regexp_replace(F.translate(col, *_simple_folds()), r"\s+", " "))

@@ -59,6 +59,14 @@ def test_order_number_and_folded_names(spark):
     assert df.select(name_fold("n")).distinct().count() == 1
 
 
+def test_names_fold_as_unicode_says(spark):
+    """Made-up names: letters with several lower-case forms are one, letters that only full folding joins are not."""
+    pairs = [("µ", "Μ"), ("ϐϑϕϖϰϱϵ", "ΒΘΦΠΚΡΕ"), ("ſ", "S"), ("ẞ", "ß"), ("𐐀", "𐐨"), (" A\t b ", "a B")]
+    df = spark.createDataFrame([*pairs, ("ß", "ss"), ("İ", "i")], "a string, b string")
+    same = [r[0] for r in df.select(name_fold("a") == name_fold("b")).collect()]
+    assert same == [True] * len(pairs) + [False, False]
+
+
 def test_loads_follow_a_rebuild(spark, small_dir):
     lines = order_lines(spark, small_dir)
     year = F.substring("order_date", 7, 4)
