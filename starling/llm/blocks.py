@@ -33,10 +33,13 @@ def text_bytes(docs: DataFrame) -> int:
 
 
 def with_block(docs: DataFrame, total_bytes: int) -> tuple[DataFrame, str]:
-    """``docs`` with the number of each row's block, and the name of that column."""
+    """``docs`` with the number of each row's block, and the name of that column.
+
+    The text counts too, so rows that share one id, or have none, fall into different blocks.
+    """
     name = free_name(docs, "block")
     count = -(-total_bytes // BLOCK_BYTES) or 1
-    return docs.withColumn(name, F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")), name
+    return docs.withColumn(name, F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")), name
 
 
 def range_bits(total_bytes: int) -> int:
