@@ -25,3 +25,9 @@ def attach_deliveries(lines: DataFrame, manifest: DataFrame, how: str = "left",
 def delivery_month() -> Column:
     """First day of the UTC month in which a delivery arrived."""
     return F.trunc(F.to_utc_timestamp("delivered_at", F.current_timezone()), "month").alias("delivery_month")
+
+
+def latest_copies(landing: DataFrame, by: str = "file_name") -> DataFrame:
+    """The last delivery of each file, or of each value of another column of the manifest."""
+    last = F.max(F.struct("delivered_at", "delivery_id")).getField("delivery_id").alias("delivery_id")
+    return landing.join(landing.groupBy(by).agg(last).select("delivery_id"), "delivery_id", "left_semi")

@@ -17,12 +17,15 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starling.schema import HIVE_DEFAULT_PARTITION
+
 POINTER = "_current"
 GENERATION_PREFIX = "_gen-"
 LOAD_COLUMN = "load"
@@ -161,7 +164,13 @@ def loads_in_use(spark: SparkSession, location: str) -> set[str]:
 
 
 def add_load(
-    df: DataFrame, location: str, by: str | None = None, label: str = "", replace: bool = False, remember: bool = True
+    df: DataFrame,
+    location: str,
+    by: str | None = None,
+    label: str = "",
+    replace: bool = False,
+    remember: bool = True,
+    emptied: Iterable[object] = (),
 ) -> str:
     """Add the rows of ``df`` to a table; with ``replace``, in place of the partitions that they fall into.
 
@@ -170,6 +179,7 @@ def add_load(
     whose ``label`` the table has already is not written again, so a failed job can be repeated.
     Returns the new folder, or an empty text if nothing was written. Without ``remember``, the table
     forgets the labels of loads of which nothing is left, which suits tables with very many loads.
+    With ``replace``, the partitions of the values ``emptied`` go too, even if no new row falls into them.
     """
     spark, root = df.sparkSession, location.rstrip("/")
     if label and label in load_labels(spark, root):
@@ -178,6 +188,7 @@ def add_load(
     writer = df.hint("rebalance", by).write.partitionBy(by) if by else df.write
     writer.parquet(f"{root}/{folder}")
     written = _children(spark, f"{root}/{folder}") if replace else None
+    gone = {f"{by}={HIVE_DEFAULT_PARTITION if value is None else value}" for value in emptied}.union(written or ())
     while True:
         number, loads = _stored_loads(spark, root)
         if label and label in [load["label"] for load in loads]:
@@ -186,7 +197,7 @@ def add_load(
             if load["partitions"] is None and (replace or not load["folder"]):
                 load["partitions"] = _children(spark, f"{root}/{load['folder']}")
             if replace:
-                load["partitions"] = sorted(set(load["partitions"]) - set(written))
+                load["partitions"] = sorted(set(load["partitions"]) - gone)
         loads = [load for load in loads if remember or load["partitions"] != []]
         loads.append({"folder": folder, "label": label, "partitions": written})
         if _write_new_text(spark, f"{root}/{POINTER}-{number + 1:010d}", json.dumps({"loads": loads})):
@@ -258,12 +269,13 @@ def partitioned_write(df: DataFrame, path: str, by: str, mode: str = "errorifexi
     df.hint("rebalance", by).write.mode(mode).partitionBy(by).parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, location: str, by: str, label: str = "") -> str:
-    """Replace only the partitions present in ``df``; all others stay, and so does everything if the write fails.
+def overwrite_partitions(df: DataFrame, location: str, by: str, label: str = "", emptied: Iterable[object] = ()) -> str:
+    """Replace only the partitions present in ``df`` or named by ``emptied``; all others stay, and so does everything if the write fails.
 
-    The table must be read with :func:`table_scan` from then on. See :func:`add_load`.
+    The values ``emptied`` are dates, whole numbers, plain words or None. The table must be read
+    with :func:`table_scan` from then on. See :func:`add_load`.
     """
-    return add_load(df, location, by, label, replace=True)
+    return add_load(df, location, by, label, replace=True, emptied=emptied)
 
 
 def evolve_schema(existing: DataFrame, incoming: DataFrame) -> DataFrame:
