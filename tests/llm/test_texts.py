@@ -114,6 +114,13 @@ def test_dense_and_thin_fingerprints_link_alike(spark, monkeypatch, max_bits):
     assert found[0] == found[1] and found[0]
 
 
+def test_fingerprints_are_not_gathered_to_find_links(spark):
+    fps = simhash.stage(spark.range(3000).select(F.xxhash64("id").alias("fp")), "fingerprints")
+    plan = simhash.near_links(fps)._jdf.queryExecution().executedPlan().toString()
+    # Only the list of dense segment values, which is far shorter than the table, may be broadcast.
+    assert "SortMergeJoin" in plan and not re.search(r"BroadcastHashJoin [^\n]* Inner", plan)
+
+
 def test_language_model_equals_brute_force(docs, texts, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 3000)
     tokens = [[*WORD.findall(lower(t or "")), None] for t in texts]
