@@ -62,6 +62,11 @@ def test_one_of_each_group_stays(spark, docs, base_dir):
     assert out.columns == docs.columns and kept(out) == Counter(TEXTS) - gone
 
 
+def test_rows_to_keep_are_matched_by_a_shuffle(spark, docs, base_dir):
+    out = STAGES["SimHash near-duplicates"](spark, docs, base_dir)
+    assert "Broadcast" not in out._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_passages_go_from_all_texts(spark, docs, base_dir):
     out = STAGES["repeated passages"](spark, docs, base_dir)
     assert out.columns == docs.columns and out.count() == len(TEXTS)
