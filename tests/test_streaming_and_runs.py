@@ -155,6 +155,20 @@ def test_state_store_setting_is_put_back(spark):
     assert spark.conf.get(name) == before
 
 
+def test_no_more_state_stores_than_cores(spark):
+    root, name = scratch(), "spark.sql.shuffle.partitions"
+    write_delivery(spark, os.path.join(root, "stream"), 1, T0, [line("1-1", "01-02-2015", "$10.00")])
+    before, cores = spark.conf.get(name), spark.sparkContext.defaultParallelism
+    spark.conf.set(name, str(3 * cores))
+    try:
+        deliveries.run_clean_sales(spark, f"{root}/stream", f"{root}/out", f"{root}/ckpt")
+        assert spark.conf.get(name) == str(3 * cores)
+    finally:
+        spark.conf.set(name, before)
+    stores = [d for d in os.listdir(f"{root}/ckpt/state/0") if d.isdigit()]
+    assert len(stores) == cores
+
+
 def test_streams_update_once_per_delivery(spark):
     root = scratch()
     stream = os.path.join(root, "stream")
