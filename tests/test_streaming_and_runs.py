@@ -169,6 +169,19 @@ def test_no_more_state_stores_than_cores(spark):
     assert len(stores) == cores
 
 
+def test_daily_revenue_has_one_state_store_per_core(spark):
+    root = scratch()
+    write_delivery(spark, f"{root}/stream", 1, T0, [line("1-1", "01-02-2015", "$10.00")])
+    before, cores = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", str(2 * cores))
+    try:
+        deliveries.run_daily_revenue(spark, f"{root}/stream", f"{root}/daily", f"{root}/ckpt")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for operator in ("0", "1"):
+        assert len([d for d in os.listdir(f"{root}/ckpt/state/{operator}") if d.isdigit()]) == cores
+
+
 def test_streams_update_once_per_delivery(spark):
     root = scratch()
     stream = os.path.join(root, "stream")
