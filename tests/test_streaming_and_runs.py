@@ -96,6 +96,17 @@ def test_quality_monitor_one_row_per_delivery(spark):
     assert got == [(1, 2, 1, 0.5), (2, 1, 1, 1.0)]
 
 
+def test_waiting_deliveries_are_judged_in_one_micro_batch(spark):
+    root = scratch()
+    for delivery in (1, 2, 3):
+        lines = [line(f"{delivery}-{i}", "01-02-2015", "$1.00") for i in range(delivery)] + [line("", "TBC", "$1.00")]
+        write_delivery(spark, f"{root}/stream", delivery, T0, lines)
+    deliveries.run_quality_monitor(spark, f"{root}/stream", f"{root}/q", f"{root}/ckpt")
+    got = sorted((r["delivery_id"], r["lines"], r["rejected"]) for r in deliveries.read_quality_monitor(spark, f"{root}/q").collect())
+    assert got == [(1, 2, 1), (2, 3, 1), (3, 4, 1)]
+    assert len([f for f in os.listdir(f"{root}/ckpt/commits") if f.isdigit()]) == 1
+
+
 def test_dimension_stream_merges_each_delivery_once(spark):
     from starling.schema import CUSTOMER
     from starling.sources.tables import table_scan
