@@ -91,6 +91,19 @@ def test_empty_files_and_empty_first_lines(spark):
     assert [list(r) for r in csv_scan(spark, list_extracts(spark, folder)).collect()] == [[row[h] for h in SOURCE_HEADERS]]
 
 
+def test_lines_stay_in_place_to_find_their_header(spark):
+    folder, threshold = scratch(), "spark.sql.autoBroadcastJoinThreshold"
+    write_csv(folder, "a.csv", SOURCE_HEADERS, [["x"] * len(SOURCE_HEADERS)])
+    before = spark.conf.get(threshold)
+    # Spark then broadcasts nothing of its own accord, as with tables whose size it misjudges.
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = csv_scan(spark, list_extracts(spark, folder))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_no_files_give_no_rows(spark):
     df = csv_scan(spark, list_extracts(spark, os.path.join(scratch(), "absent")))
     assert df.count() == 0 and df.columns == list(SOURCE_COLUMNS)
