@@ -158,6 +158,28 @@ def test_a_delivery_rewrites_only_the_buckets_that_it_changes(spark):
     assert table_scan(spark, dim, CUSTOMER.schema).count() == 41
 
 
+def test_waiting_deliveries_are_merged_in_turn_in_one_micro_batch(spark):
+    from starling.schema import CUSTOMER
+    from starling.sources.tables import table_scan
+
+    root = scratch()
+    start = spark.createDataFrame([], CUSTOMER.schema)
+    for delivery, city in enumerate(("Perth", "Hobart", "Hobart", "Perth"), 1):
+        lines = [line(f"{delivery}-1", f"0{delivery}-02-2015", "$1.00", city=city)]
+        write_delivery(spark, f"{root}/stream", delivery, T0 + datetime.timedelta(days=delivery), lines)
+    deliveries.run_dimension_merge(spark, f"{root}/stream", f"{root}/dim", f"{root}/ckpt", start)
+    assert len([f for f in os.listdir(f"{root}/ckpt/commits") if f.isdigit()]) == 1
+
+    def versions(dim):
+        return sorted((r["Valid_From"].day, r["City"], r["Valid_Until"] and r["Valid_Until"].day) for r in dim.collect())
+
+    after = [versions(deliveries.dimension_after(spark, f"{root}/dim", delivery)) for delivery in (1, 2, 3, 4)]
+    second = [(1, "Perth", 2), (2, "Hobart", None)]
+    last = [(1, "Perth", 2), (2, "Hobart", 4), (4, "Perth", None)]
+    assert after == [[(1, "Perth", None)], second, second, last]
+    assert versions(table_scan(spark, f"{root}/dim", CUSTOMER.schema)) == last
+
+
 def test_state_store_setting_is_put_back(spark):
     name = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(name)
