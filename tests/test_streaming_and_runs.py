@@ -85,6 +85,30 @@ def test_daily_revenue_updates_days_again(spark):
     assert got == {datetime.date(2015, 2, 1): (2, 12.5), datetime.date(2015, 2, 2): (1, 5.0)}
 
 
+def test_waiting_deliveries_add_to_daily_revenue_in_turn_in_one_micro_batch(spark):
+    from starling.sources.tables import table_scan
+
+    root = scratch()
+    a, b, c = line("1-1", "01-02-2015", "$10.00"), line("1-2", "02-02-2015", "$5.00"), line("1-3", "01-02-2015", "$2.50")
+    # The second delivery repeats lines of the first only, and one line of the last is invalid.
+    for delivery, lines in enumerate(([a, b, a], [b, a], [c, a, line("", "01-02-2015", "$1.00")]), 1):
+        write_delivery(spark, f"{root}/stream", delivery, T0 + datetime.timedelta(days=delivery), lines)
+    deliveries.run_daily_revenue(spark, f"{root}/stream", f"{root}/daily", f"{root}/ckpt")
+    assert len([f for f in os.listdir(f"{root}/ckpt/commits") if f.isdigit()]) == 1
+    write_delivery(spark, f"{root}/stream", 4, T0, [c, b, line("4-1", "02-02-2015", "$1.00")])
+    deliveries.run_daily_revenue(spark, f"{root}/stream", f"{root}/daily", f"{root}/ckpt")
+
+    def days(table):
+        return {r["Order_Date"].day: (r["lines"], r["revenue"]) for r in table.collect()}
+
+    after = [days(deliveries.daily_revenue_after(spark, f"{root}/daily", delivery)) for delivery in (1, 2, 3, 4)]
+    first = {1: (1, 10.0), 2: (1, 5.0)}
+    last = {1: (2, 12.5), 2: (2, 6.0)}
+    assert after == [first, first, {1: (2, 12.5), 2: (1, 5.0)}, last]
+    schema = deliveries.daily_revenue_after(spark, f"{root}/daily", 4).schema
+    assert days(table_scan(spark, f"{root}/daily", schema)) == last
+
+
 def test_quality_monitor_one_row_per_delivery(spark):
     root = scratch()
     stream = os.path.join(root, "stream")
