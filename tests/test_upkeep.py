@@ -81,3 +81,13 @@ def test_refresh_finds_dates_of_changed_members(spark):
     before = spark.createDataFrame([("2014-01-01", "Ayr"), ("2014-01-02", "Ayr"), ("2014-01-02", "Ayr")], day)
     now = spark.createDataFrame([("2014-01-01", "Ayr"), ("2014-01-02", "Ayr"), ("2014-01-02", "Bonn"), ("2014-01-03", None)], day)
     assert sorted(map(tuple, upkeep.differing_dates(before, now).collect())) == [("2014-01-02", 0, 1), ("2014-01-03", 1, 0)]
+
+
+def test_comparing_dates_shuffles_no_wide_rows(spark):
+    columns = "Date_Key string, city string, total double"
+    before = spark.createDataFrame([("2014-01-01", None, 0.0), ("2014-01-01", "", float("nan"))], columns)
+    now = spark.createDataFrame([("2014-01-01", None, -0.0), ("2014-01-01", "", float("nan")), ("2014-01-02", "", None)], columns)
+    differing = upkeep.differing_dates(before, now)
+    assert list(map(tuple, differing.collect())) == [("2014-01-02", 1, 0)]
+    exchanges = [line for line in differing._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert exchanges and not any("city" in line or "total" in line for line in exchanges)
