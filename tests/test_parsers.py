@@ -143,3 +143,10 @@ def test_calendar(spark):
 
     row = spark.createDataFrame([(datetime.date(2015, 2, 1),)], "d date").select(*calendar_columns("d")).first()
     assert tuple(row) == (datetime.date(2015, 2, 1), 2015, 2, 1, 1, "Sun", "February")
+
+
+def test_signs_are_dropped_without_a_regular_expression(spark):
+    row = spark.createDataFrame([("-$1,011.50", " 9 %%")], "money string, percent string")
+    parsed = row.select(parse_money("money").alias("m"), parse_percent("percent").alias("p"))
+    assert tuple(parsed.first()) == (-1011.5, 0.09)
+    assert "regexp_replace" not in parsed._jdf.queryExecution().analyzed().toString()
